@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewership.config import DEFAULTS, RunParameters
+from viewership.plans.sqltext import naive_utc
 from viewership.operators import hls
 from viewership.session import prepare
 from viewership.sources import tables
@@ -35,12 +36,12 @@ def _ts(value) -> str:
 
 
 # Distinct viewers per minute, hour and day by each method (DuckDB).
-MINUTE_VIEWERS_SQL = _bucket_sql("minute")
-HOURLY_VIEWERS_SQL = _bucket_sql("hour")
-DAILY_VIEWERS_SQL = _bucket_sql("day")
+MINUTE_VIEWERS_TZ = _bucket_sql("minute")
+HOURLY_VIEWERS_TZ = _bucket_sql("hour")
+DAILY_VIEWERS_TZ = _bucket_sql("day")
 
 # Distinct viewers per stream in the trailing minute up to as_of.
-TRAILING_VIEWERS_SQL = f"""
+TRAILING_VIEWERS_TZ = f"""
 WITH v AS (
   SELECT stream, ip, uid FROM playlist_loads
   WHERE {_VALID} AND ts BETWEEN {_ts(DEFAULTS.as_of)} - INTERVAL 60 SECOND AND {_ts(DEFAULTS.as_of)}
@@ -53,7 +54,7 @@ UNION ALL SELECT 'hls', stream, 'ip+uid', {_ts(DEFAULTS.as_of)}, count(*)
 """
 
 # Trailing-minute counts at every distinct run tick.
-TRAILING_BACKFILL_SQL = f"""
+TRAILING_BACKFILL_TZ = f"""
 WITH t AS (SELECT DISTINCT tick FROM runs),
 vl AS (SELECT ts, stream, ip, uid FROM playlist_loads WHERE {_VALID}),
 v AS (
@@ -67,29 +68,29 @@ UNION ALL SELECT tick, 'hls', stream, 'ip+uid', count(*)
 """
 
 # Loads that survive the twelve-hour purge at as_of.
-RETENTION_SQL = f"""
+RETENTION_TZ = f"""
 SELECT ts, ip, uid, stream FROM playlist_loads
 WHERE ts >= {_ts(DEFAULTS.as_of)} - INTERVAL 12 HOUR
 """
 
 # Playlist requests by the routing rule, query string ignored.
-PLAYLIST_REQUESTS_SQL = """
+PLAYLIST_REQUESTS_TZ = """
 SELECT request_id, ts, edge, ip, path FROM edge_requests
 WHERE split_part(path, '?', 1) LIKE '/hls/%/%.m3u8'
 """
 
 # Fresh HLS snapshot rows of the configured method at the run's tick.
-CURRENT_SQL = f"""
+CURRENT_TZ = f"""
 SELECT stream, viewers FROM latest_values
 WHERE source = 'hls' AND method = '{DEFAULTS.method}'
   AND ts > {_ts(DEFAULTS.tick)} - INTERVAL 10 MINUTE
 """
 
 # The snapshot with its hls rows replaced by the trailing counts at as_of.
-LATEST_REPLACE_SQL = f"""
+LATEST_REPLACE_TZ = f"""
 SELECT source, stream, method, ts, viewers FROM latest_values WHERE source <> 'hls'
 UNION ALL
-SELECT source, stream, method, ts, viewers FROM ({TRAILING_VIEWERS_SQL})
+SELECT source, stream, method, ts, viewers FROM ({TRAILING_VIEWERS_TZ})
 """
 
 
@@ -165,3 +166,15 @@ def latest_replace_job(spark: SparkSession, root: str,
     prepare(spark)
     fresh = hls.trailing_viewers(tables.loads(spark, root), params.as_of, params.trailing)
     return hls.replace_hls_snapshot(tables.latest(spark, root), fresh)
+
+
+# Oracle statements as published: timestamps as naive UTC values.
+MINUTE_VIEWERS_SQL = naive_utc(MINUTE_VIEWERS_TZ, 'ts')
+HOURLY_VIEWERS_SQL = naive_utc(HOURLY_VIEWERS_TZ, 'ts')
+DAILY_VIEWERS_SQL = naive_utc(DAILY_VIEWERS_TZ, 'ts')
+TRAILING_VIEWERS_SQL = naive_utc(TRAILING_VIEWERS_TZ, 'ts')
+TRAILING_BACKFILL_SQL = naive_utc(TRAILING_BACKFILL_TZ, 'tick')
+RETENTION_SQL = naive_utc(RETENTION_TZ, 'ts')
+PLAYLIST_REQUESTS_SQL = naive_utc(PLAYLIST_REQUESTS_TZ, 'ts')
+CURRENT_SQL = CURRENT_TZ
+LATEST_REPLACE_SQL = naive_utc(LATEST_REPLACE_TZ, 'ts')

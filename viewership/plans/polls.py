@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewership.config import DEFAULTS, RunParameters
+from viewership.plans.sqltext import naive_utc
 from viewership.operators import polls
 from viewership.session import prepare
 from viewership.sources import documents, tables
 
 # Every endpoint each distinct run tick must poll, cleaned and deduplicated.
-ACTIVE_TARGETS_SQL = """
+ACTIVE_TARGETS_TZ = """
 SELECT DISTINCT r.tick, t.source, t.kind,
   CASE WHEN t.source = 'rtmp' THEN lower(trim(t.endpoint)) ELSE trim(t.endpoint) END AS endpoint
 FROM (SELECT DISTINCT tick FROM runs) r
@@ -21,7 +22,7 @@ JOIN poll_targets t
 """
 
 # One answer per request: latest fetched_at, ties to the largest response_id.
-SETTLED_ANSWERS_SQL = """
+SETTLED_ANSWERS_TZ = """
 SELECT tick, kind, endpoint, source, response_id, fetched_at, status, body
 FROM (SELECT DISTINCT * FROM poll_responses)
 QUALIFY row_number() OVER (PARTITION BY tick, kind, endpoint
@@ -29,8 +30,8 @@ QUALIFY row_number() OVER (PARTITION BY tick, kind, endpoint
 """
 
 # Expected RTMP and Icecast requests matched to their settled answers.
-EXPECTED_ANSWERS_SQL = f"""
-WITH a AS ({ACTIVE_TARGETS_SQL}), s AS ({SETTLED_ANSWERS_SQL})
+EXPECTED_ANSWERS_TZ = f"""
+WITH a AS ({ACTIVE_TARGETS_TZ}), s AS ({SETTLED_ANSWERS_TZ})
 SELECT a.tick, a.source, a.kind, a.endpoint, s.response_id IS NOT NULL AS answered,
        s.response_id, s.status
 FROM a LEFT JOIN s ON a.tick = s.tick AND a.kind = s.kind AND a.endpoint = s.endpoint
@@ -38,8 +39,8 @@ WHERE a.kind IN ('rtmp_stat', 'icecast_status')
 """
 
 # Landed RTMP and Icecast answers that no run expected.
-UNREQUESTED_ANSWERS_SQL = f"""
-WITH a AS ({ACTIVE_TARGETS_SQL})
+UNREQUESTED_ANSWERS_TZ = f"""
+WITH a AS ({ACTIVE_TARGETS_TZ})
 SELECT p.tick, min(p.source) AS source, p.kind, p.endpoint,
        count(DISTINCT p.response_id) AS attempts
 FROM poll_responses p
@@ -129,3 +130,10 @@ def icecast_decode_job(spark: SparkSession, root: str) -> DataFrame:
 def icecast_listeners_job(spark: SparkSession, root: str) -> DataFrame:
     """Icecast listeners per run and mount."""
     return PollInputs(spark, root).icecast_listeners()
+
+
+# Oracle statements as published: timestamps as naive UTC values.
+ACTIVE_TARGETS_SQL = naive_utc(ACTIVE_TARGETS_TZ, 'tick')
+SETTLED_ANSWERS_SQL = naive_utc(SETTLED_ANSWERS_TZ, 'tick', 'fetched_at')
+EXPECTED_ANSWERS_SQL = naive_utc(EXPECTED_ANSWERS_TZ, 'tick')
+UNREQUESTED_ANSWERS_SQL = naive_utc(UNREQUESTED_ANSWERS_TZ, 'tick')

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewership.config import DEFAULTS, RunParameters
+from viewership.plans.sqltext import naive_utc
 from viewership.operators import hls, tables as ops, youtube
-from viewership.plans.hls import MINUTE_VIEWERS_SQL
+from viewership.plans.hls import MINUTE_VIEWERS_TZ
 from viewership.plans.youtube import VideoInputs
 from viewership.session import prepare
 from viewership.sources import tables
 
 # History merged with the minute counts: the larger value wins on a stored key.
-UPSERT_MAX_SQL = f"""
-WITH n AS ({MINUTE_VIEWERS_SQL}),
+UPSERT_MAX_TZ = f"""
+WITH n AS ({MINUTE_VIEWERS_TZ}),
 s AS (SELECT ts, source, stream, method, max(viewers) AS stored FROM count_history
       GROUP BY ts, source, stream, method)
 SELECT h.ts, h.source, h.stream, h.method, h.viewers FROM count_history h
@@ -27,8 +28,8 @@ FROM n LEFT JOIN s ON n.ts = s.ts AND n.source = s.source AND n.stream = s.strea
 """
 
 # History merged with the minute counts: the new value overwrites a stored key.
-UPSERT_REPLACE_SQL = f"""
-WITH n AS ({MINUTE_VIEWERS_SQL})
+UPSERT_REPLACE_TZ = f"""
+WITH n AS ({MINUTE_VIEWERS_TZ})
 SELECT h.ts, h.source, h.stream, h.method, h.viewers FROM count_history h
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ts = h.ts AND n.source = h.source
                   AND n.stream = h.stream AND n.method = h.method)
@@ -36,8 +37,8 @@ UNION ALL SELECT ts, source, stream, method, viewers FROM n
 """
 
 # Minute counts whose key is already stored, with the stored rows they meet.
-KEY_CONFLICTS_SQL = f"""
-WITH n AS ({MINUTE_VIEWERS_SQL})
+KEY_CONFLICTS_TZ = f"""
+WITH n AS ({MINUTE_VIEWERS_TZ})
 SELECT n.ts, n.source, n.stream, n.method, n.viewers AS new_viewers,
        count(*) AS stored_rows, max(h.viewers) AS stored_max
 FROM n JOIN count_history h
@@ -66,7 +67,7 @@ _STORED_RULES = {
 }
 
 # Rows of each stored table breaking each rule, zero counts included.
-CONTRACT_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+CONTRACT_VIOLATIONS_TZ = "\nUNION ALL\n".join([
     _rule_sql("playlist_loads", {
         "null": "ts IS NULL OR ip IS NULL OR uid IS NULL OR stream IS NULL",
         "ip_length": "length(ip) > 45",
@@ -176,3 +177,10 @@ def latest_rebuild_job(spark: SparkSession, root: str, params: RunParameters = D
                   "tick", F.lit("youtube").alias("source"), F.col("video").alias("stream"), "viewers")))
     polled = counts.join(last_ok, ["source", "tick"])
     return hls_rows.unionByName(ops.snapshot_rows(polled))
+
+
+# Oracle statements as published: timestamps as naive UTC values.
+UPSERT_MAX_SQL = naive_utc(UPSERT_MAX_TZ, 'ts')
+UPSERT_REPLACE_SQL = naive_utc(UPSERT_REPLACE_TZ, 'ts')
+KEY_CONFLICTS_SQL = naive_utc(KEY_CONFLICTS_TZ, 'ts')
+CONTRACT_VIOLATIONS_SQL = CONTRACT_VIOLATIONS_TZ

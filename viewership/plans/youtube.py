@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewership.config import DEFAULTS, RunParameters
+from viewership.plans.sqltext import naive_utc
 from viewership.operators import youtube
-from viewership.plans.polls import SETTLED_ANSWERS_SQL, PollInputs
+from viewership.plans.polls import SETTLED_ANSWERS_TZ, PollInputs
 from viewership.sources import documents, tables
 
 _INT = "CASE WHEN regexp_matches(trim({x}), '^[+-]?[0-9]{{1,18}}$') THEN CAST(trim({x}) AS BIGINT) END"
@@ -21,14 +22,14 @@ def _ts(value) -> str:
 # Settled answers of one kind whose body is a JSON object with an items array.
 def _items_answers(kind: str) -> str:
     return f"""
-SELECT * FROM ({SETTLED_ANSWERS_SQL})
+SELECT * FROM ({SETTLED_ANSWERS_TZ})
 WHERE kind = '{kind}' AND status = 200 AND json_valid(body)
   AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'
 """
 
 
 # Video ids listed by each valid channel-search answer, with their position.
-SEARCH_DECODE_SQL = f"""
+SEARCH_DECODE_TZ = f"""
 WITH a AS ({_items_answers('yt_search')}),
 i AS (SELECT tick, endpoint, body, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos FROM a)
 SELECT tick, endpoint AS channel, CAST(pos AS INTEGER) AS pos,
@@ -37,7 +38,7 @@ FROM i WHERE json_extract_string(body, '$.items[' || pos || '].id.videoId') IS N
 """
 
 # First item's concurrent viewer figure of each valid video answer.
-VIDEO_DECODE_SQL = f"""
+VIDEO_DECODE_TZ = f"""
 WITH a AS ({_items_answers('yt_video')}),
 v AS (SELECT tick, endpoint AS video, CAST(json_array_length(body, '$.items') AS INTEGER) AS items,
              json_extract_string(body, '$.items[0].liveStreamingDetails.concurrentViewers') AS viewers_text
@@ -46,20 +47,20 @@ SELECT tick, video, items, viewers_text, {_INT.format(x='viewers_text')} AS view
 """
 
 # Positive per-video figures of every landed answer at run ticks.
-VIEWERS_ALL_SQL = f"""
-SELECT tick, video, viewers FROM ({VIDEO_DECODE_SQL})
+VIEWERS_ALL_TZ = f"""
+SELECT tick, video, viewers FROM ({VIDEO_DECODE_TZ})
 WHERE viewers >= 1 AND tick IN (SELECT tick FROM runs)
 """
 
 # Total per run tick over every landed video answer, zero when none.
-BACKFILL_TOTAL_SQL = f"""
+BACKFILL_TOTAL_TZ = f"""
 SELECT r.tick, 'youtube' AS source, 'live' AS stream, CAST(coalesce(sum(v.viewers), 0) AS BIGINT) AS viewers
-FROM (SELECT DISTINCT tick FROM runs) r LEFT JOIN ({VIEWERS_ALL_SQL}) v ON v.tick = r.tick
+FROM (SELECT DISTINCT tick FROM runs) r LEFT JOIN ({VIEWERS_ALL_TZ}) v ON v.tick = r.tick
 GROUP BY r.tick
 """
 
 # Video ids of the snapshot that are still fresh at the run's tick.
-CACHED_VIDEOS_SQL = f"""
+CACHED_VIDEOS_TZ = f"""
 SELECT DISTINCT stream AS video FROM latest_values
 WHERE source = 'youtube' AND ts > {_ts(DEFAULTS.tick)} - INTERVAL 10 MINUTE
 """
@@ -143,3 +144,11 @@ def selected_videos_job(spark: SparkSession, root: str, params: RunParameters =
 def video_health_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Whether each run's video step succeeded, and why not."""
     return youtube.refresh_health(VideoInputs(spark, root, params).records())
+
+
+# Oracle statements as published: timestamps as naive UTC values.
+SEARCH_DECODE_SQL = naive_utc(SEARCH_DECODE_TZ, 'tick')
+VIDEO_DECODE_SQL = naive_utc(VIDEO_DECODE_TZ, 'tick')
+VIEWERS_ALL_SQL = naive_utc(VIEWERS_ALL_TZ, 'tick')
+BACKFILL_TOTAL_SQL = naive_utc(BACKFILL_TOTAL_TZ, 'tick')
+CACHED_VIDEOS_SQL = CACHED_VIDEOS_TZ

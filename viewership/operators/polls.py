@@ -106,20 +106,26 @@ def unrequested_answers(responses: DataFrame, active: DataFrame) -> DataFrame:
 
 def _failure_rank(answers: DataFrame) -> DataFrame:
     """Per settled RTMP or Icecast answer: 2 bad status, 3 invalid document,
-    4 unreadable count, NULL when fine."""
+    4 unreadable count, NULL when fine. Each kind parses only its own
+    documents."""
     body = F.col("body")
-    rtmp = docs.rtmp_document(body)
-    ice = docs.json_object(body, "icestats STRING, _corrupt_record STRING")
-    is_rtmp = F.col("kind") == config.RTMP_KIND
-    rtmp_doc_ok = docs.rtmp_well_formed(body, rtmp) & F.coalesce(F.size(rtmp["server"]) >= 1, F.lit(False))
-    valid = F.when(is_rtmp, rtmp_doc_ok).otherwise(docs.icecast_valid(ice))
-    readable = F.when(is_rtmp, docs.rtmp_readable(rtmp)).otherwise(docs.icecast_readable(ice))
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    rank = (F.when(~status_ok, F.lit(2))
-            .when(~F.coalesce(valid, F.lit(False)), F.lit(3))
-            .when(~F.coalesce(readable, F.lit(False)), F.lit(4)))
-    return answers.where(F.col("kind").isin(config.RTMP_KIND, config.ICECAST_KIND)).select(
-        "tick", "kind", "endpoint", rank.alias("rank"))
+
+    def ranked(valid, readable):
+        return (F.when(~status_ok, F.lit(2))
+                .when(~F.coalesce(valid, F.lit(False)), F.lit(3))
+                .when(~F.coalesce(readable, F.lit(False)), F.lit(4)))
+
+    rtmp = answers.where(F.col("kind") == config.RTMP_KIND).select(
+        "tick", "kind", "endpoint", "status", "body", docs.rtmp_document(body).alias("doc"))
+    rtmp = rtmp.select("tick", "kind", "endpoint", ranked(
+        docs.rtmp_well_formed(body, F.col("doc")) & F.coalesce(F.size("doc.server") >= 1, F.lit(False)),
+        docs.rtmp_readable(F.col("doc"))).alias("rank"))
+    ice = answers.where(F.col("kind") == config.ICECAST_KIND).select(
+        "tick", "kind", "endpoint", "status", docs.json_object(body, "icestats STRING, _corrupt_record STRING").alias("doc"))
+    ice = ice.select("tick", "kind", "endpoint", ranked(
+        docs.icecast_valid(F.col("doc")), docs.icecast_readable(F.col("doc"))).alias("rank"))
+    return rtmp.unionByName(ice)
 
 
 def poll_health(runs: DataFrame, active: DataFrame, answers: DataFrame) -> DataFrame:

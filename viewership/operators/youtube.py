@@ -148,21 +148,26 @@ def _anchors(facts: DataFrame) -> DataFrame:
 
 
 def _segments(facts: DataFrame) -> DataFrame:
-    """Segment id of each tick: the latest anchor at or before it.
+    """Segment id of each tick: the latest anchor at or before it; ticks
+    before the first anchor get the epoch.
 
     A running maximum within each day, carried across days through a
-    one-row-per-day table, so no window holds more than a day of ticks.
+    one-row-per-day table, so no window holds more than a day of ticks. Both
+    come from one window stage over the day, so the facts are computed once.
     """
     f = _anchors(facts).withColumn("day", F.date_trunc("day", "tick"))
     anchor_tick = F.when(F.col("anchor"), F.col("tick"))
-    in_day = F.max(anchor_tick).over(
-        Window.partitionBy("day").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0))
-    days = f.groupBy("day").agg(F.max(anchor_tick).alias("day_anchor"))
+    by_day = Window.partitionBy("day")
+    w = f.select("*",
+                 F.max(anchor_tick).over(by_day.orderBy("tick").rowsBetween(
+                     Window.unboundedPreceding, 0)).alias("in_day"),
+                 F.max(anchor_tick).over(by_day).alias("day_anchor"))
+    days = w.select("day", "day_anchor").distinct()
     carried = days.select("day", F.max("day_anchor").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    return (f.withColumn("in_day", in_day).join(carried, "day", "left")
+    return (w.join(carried, "day", "left")
             .withColumn("segment", F.coalesce("in_day", "carried", F.lit(_EPOCH).cast("timestamp")))
-            .drop("in_day", "carried", "day", "anchor"))
+            .drop("in_day", "carried", "day", "anchor", "day_anchor"))
 
 
 def _truthy(value) -> bool:
@@ -230,11 +235,12 @@ def refresh(facts: DataFrame, initial: DataFrame | None = None,
     seg = _segments(facts).withColumn("init", F.lit(None).cast(
         "array<struct<video:string,stamp:timestamp,viewers:bigint>>"))
     if initial is not None:
-        # The snapshot joins the earliest segment as one extra row; it holds
-        # the videos of a single run, so it is small.
-        first = seg.agg(F.min("segment")).scalar()
+        # The snapshot seeds the ticks before the first anchor (segment at the
+        # epoch); an anchor ignores the cache, so later segments never need it.
+        # It holds the videos of a single run, so the one state row is small.
         state = initial.agg(F.collect_list(F.struct("video", "stamp", "viewers")).alias("init")).select(
-            F.lit(None).cast("timestamp").alias("tick"), first.alias("segment"), "init")
+            F.lit(None).cast("timestamp").alias("tick"), F.lit(_EPOCH).cast("timestamp").alias("segment"),
+            "init")
         seg = seg.unionByName(state, allowMissingColumns=True)
     return seg.groupBy("segment").applyInPandas(_replay(max_age), REFRESH_SCHEMA)
 

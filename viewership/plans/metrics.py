@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from viewership.config import DEFAULTS, RunParameters
 from viewership.operators import hls, metrics, youtube
 from viewership.plans.tables import video_step
-from viewership.plans.youtube import VideoInputs
+from viewership.plans.youtube import VideoInputs, one_run_span
 from viewership.sources import tables
 
 
 class RunInputs(VideoInputs):
     """All landed tables one run or a replay of runs reads."""
 
-    def __init__(self, spark: SparkSession, root: str, params: RunParameters = DEFAULTS):
-        super().__init__(spark, root, params)
+    def __init__(self, spark: SparkSession, root: str, params: RunParameters = DEFAULTS,
+                 span=None):
+        super().__init__(spark, root, params, span)
         self.loads = tables.loads(spark, root)
         self.latest = tables.latest(spark, root)
         self.required = tables.required(spark, root)
@@ -42,7 +43,9 @@ class RunInputs(VideoInputs):
         return self._at_tick(self.icecast_listeners())
 
     def video_records(self) -> DataFrame:
-        return video_step(self, self.latest)
+        if getattr(self, "_video", None) is None:
+            self._video = video_step(self, self.latest)
+        return self._video
 
     def youtube_step(self) -> DataFrame:
         """Per-video counts of the run's video step. Output: ``video,
@@ -91,27 +94,27 @@ class RunInputs(VideoInputs):
 
 def hls_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's HLS step: the fresh values of the configured method."""
-    return RunInputs(spark, root, params).hls_step()
+    return RunInputs(spark, root, params, one_run_span(params)).hls_step()
 
 
 def rtmp_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's RTMP step: counts when the poll is healthy, else none."""
-    return RunInputs(spark, root, params).rtmp_step()
+    return RunInputs(spark, root, params, one_run_span(params)).rtmp_step()
 
 
 def icecast_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's Icecast step: counts when the poll is healthy, else none."""
-    return RunInputs(spark, root, params).icecast_step()
+    return RunInputs(spark, root, params, one_run_span(params)).icecast_step()
 
 
 def youtube_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's video step from the stored snapshot's cached ids."""
-    return RunInputs(spark, root, params).youtube_step()
+    return RunInputs(spark, root, params, one_run_span(params)).youtube_step()
 
 
 def zero_fill_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """The metric set one run reports, zeros included."""
-    return RunInputs(spark, root, params).tick_metrics()
+    return RunInputs(spark, root, params, one_run_span(params)).tick_metrics()
 
 
 def dry_run_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
@@ -121,7 +124,7 @@ def dry_run_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS
 
 def metric_lines_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """The run's metric set as monitoring sender lines."""
-    r = RunInputs(spark, root, params)
+    r = RunInputs(spark, root, params, one_run_span(params))
     m = r.tick_metrics().withColumn("tick", F.lit(params.tick).cast("timestamp"))
     return metrics.lines(m, metrics.run_hosts(r.runs)).select("value")
 

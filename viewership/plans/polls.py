@@ -4,11 +4,12 @@ RTMP and Icecast decoders and counts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewership.config import DEFAULTS, RunParameters
 from viewership.plans.sqltext import naive_utc
 from viewership.operators import polls
-from viewership.session import prepare
+from viewership.session import checkpoint_root, prepare
 from viewership.sources import documents, tables
 
 # Every endpoint each distinct run tick must poll, cleaned and deduplicated.
@@ -51,19 +52,45 @@ GROUP BY p.tick, p.kind, p.endpoint
 """
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cuts the lineage of a small intermediate result that several
+    branches of a job read, by checkpointing it to the shared checkpoint
+    folder; later branches read it instead of recomputing its inputs."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class PollInputs:
-    """The landed poll tables of one data folder, settled once per job."""
+    """The landed poll tables of one data folder, settled once per job.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``span`` (``lo, hi``) limits every input to run ticks in that closed
+    range; the tick filter reaches the Parquet scans, so a job about one run
+    reads only the answers that run can see.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, span=None):
         prepare(spark)
         self.spark = spark
-        self.runs = tables.runs(spark, root)
-        self.responses = tables.responses(spark, root)
+        self.span = span
+        self.runs = self._limit(tables.runs(spark, root))
+        self.responses = self._limit(tables.responses(spark, root))
         self.answers = polls.settle_answers(self.responses)
         self.active = polls.active_targets(tables.poll_targets(spark, root), self.runs)
+        self._health = None
+
+    def _limit(self, df: DataFrame) -> DataFrame:
+        if self.span is None:
+            return df
+        lo, hi = self.span
+        return df.where((F.col("tick") >= F.lit(lo)) & (F.col("tick") <= F.lit(hi)))
 
     def health(self) -> DataFrame:
-        return polls.poll_health(self.runs, self.active, self.answers)
+        """Poll health per tick and source. Computed once per job and
+        checkpointed: it is one row per tick and source, and every count
+        below depends on it."""
+        if self._health is None:
+            self._health = materialize(polls.poll_health(self.runs, self.active, self.answers))
+        return self._health
 
     def rtmp_edge_viewers(self, app: str = "live") -> DataFrame:
         return polls.rtmp_edge_viewers(documents.decode_rtmp(self.answers), self.active,

@@ -10,7 +10,8 @@ from viewership.config import DEFAULTS, RunParameters
 from viewership.plans.sqltext import naive_utc
 from viewership.operators import hls, tables as ops, youtube
 from viewership.plans.hls import MINUTE_VIEWERS_TZ
-from viewership.plans.youtube import VideoInputs
+from viewership.plans.polls import materialize
+from viewership.plans.youtube import VideoInputs, one_run_span
 from viewership.session import prepare
 from viewership.sources import tables
 
@@ -139,13 +140,13 @@ def video_step(v: VideoInputs, latest: DataFrame) -> DataFrame:
     facts = v.facts().where(F.col("tick") == F.lit(tick))
     initial = latest.where(F.col("source") == "youtube").select(
         F.col("stream").alias("video"), F.col("ts").alias("stamp"), "viewers")
-    return youtube.refresh(facts, initial, v.params.max_age)
+    return materialize(youtube.refresh(facts, initial, v.params.max_age))
 
 
 def latest_replace_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """The snapshot after one run's polled steps at ``params.tick``: healthy
     sources replaced, failed ones kept, hls untouched."""
-    v = VideoInputs(spark, root, params)
+    v = VideoInputs(spark, root, params, one_run_span(params))
     latest = tables.latest(spark, root)
     at = F.col("tick") == F.lit(params.tick)
     health = v.health().where(at & F.col("ok")).select("source")

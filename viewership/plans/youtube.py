@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewership.config import DEFAULTS, RunParameters
 from viewership.plans.sqltext import naive_utc
 from viewership.operators import youtube
-from viewership.plans.polls import SETTLED_ANSWERS_TZ, PollInputs
+from viewership.plans.polls import SETTLED_ANSWERS_TZ, PollInputs, materialize
 from viewership.sources import documents, tables
 
 _INT = "CASE WHEN regexp_matches(trim({x}), '^[+-]?[0-9]{{1,18}}$') THEN CAST(trim({x}) AS BIGINT) END"
@@ -67,11 +67,18 @@ WHERE source = 'youtube' AND ts > {_ts(DEFAULTS.tick)} - INTERVAL 10 MINUTE
 
 
 
+def one_run_span(params: RunParameters):
+    """Run ticks one run at ``params.tick`` depends on: its own and those of
+    the onset look-back."""
+    return (params.tick - params.lookback, params.tick)
+
+
 class VideoInputs(PollInputs):
     """Poll inputs plus history, for onset and the video refresh."""
 
-    def __init__(self, spark: SparkSession, root: str, params: RunParameters = DEFAULTS):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, params: RunParameters = DEFAULTS,
+                 span=None):
+        super().__init__(spark, root, span)
         self.root = root
         self.params = params
         self.history = tables.history(spark, root)
@@ -86,7 +93,14 @@ class VideoInputs(PollInputs):
                                   self.params.search_every_minutes)
 
     def records(self, initial: DataFrame | None = None) -> DataFrame:
-        return youtube.refresh(self.facts(), initial, self.params.max_age)
+        """Refresh records of every tick, checkpointed once per job: several
+        outputs (counts, selection, health, totals) read them."""
+        if initial is None and getattr(self, "_records", None) is not None:
+            return self._records
+        out = materialize(youtube.refresh(self.facts(), initial, self.params.max_age))
+        if initial is None:
+            self._records = out
+        return out
 
 
 def search_decode_job(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +138,7 @@ def stream_onset_job(spark: SparkSession, root: str, params: RunParameters = DEF
 
 def search_due_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Whether the run at ``params.tick`` must search, and why."""
-    v = VideoInputs(spark, root, params)
+    v = VideoInputs(spark, root, params, one_run_span(params))
     facts = v.facts().where(F.col("tick") == F.lit(params.tick))
     cached = youtube.cached_videos(tables.latest(spark, root), params.tick, params.max_age)
     return youtube.search_due(facts, cached)

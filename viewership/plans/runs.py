@@ -16,6 +16,7 @@ from viewership.config import DEFAULTS, RunParameters
 from viewership.operators import hls, metrics, polls, tables as ops, youtube
 from viewership.plans.metrics import RunInputs
 from viewership.plans.polls import materialize
+from viewership.plans.sqltext import naive_utc
 from viewership.plans.tables import video_step
 from viewership.plans.youtube import one_run_span
 from viewership.session import new_run_dir, prepare
@@ -251,3 +252,11 @@ def tick_run_backfill_job(spark: SparkSession, root: str, params: RunParameters
     return result
 
 
+
+
+# Each distinct valid load once: what the load ingest stores.
+LOADS_INGEST_SQL = naive_utc("""
+SELECT DISTINCT ts, ip, uid, stream FROM playlist_loads
+WHERE ip IS NOT NULL AND uid IS NOT NULL AND stream IS NOT NULL
+  AND length(ip) <= 45 AND length(stream) <= 10
+""", "ts")

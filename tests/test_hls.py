@@ -23,6 +23,7 @@ def utc(*a):
     (hls.playlist_requests_job, hls.PLAYLIST_REQUESTS_SQL),
     (hls.current_job, hls.CURRENT_SQL),
     (hls.latest_replace_job, hls.LATEST_REPLACE_SQL),
+    (hls.method_divergence_job, hls.METHOD_DIVERGENCE_SQL),
 ])
 def test_matches_oracle(spark, mid_root, job, sql):
     assert_same(job(spark, mid_root), mid_root, sql)

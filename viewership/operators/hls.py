@@ -161,3 +161,20 @@ def estimate(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "ts", F.lit(HLS).alias("source"), "stream", "method",
         F.greatest(F.round(F.hll_sketch_estimate("sketch")).cast("bigint"), F.lit(1)).alias("viewers"))
+
+
+def method_divergence(counts: DataFrame) -> DataFrame:
+    """Side by side, the three method counts of each bucket and stream and
+    how far the cookie-based counts exceed the address count: a high ratio
+    points at addresses shared by many viewers, such as a carrier NAT.
+
+    Input: long-form counts (``ts, stream, method, viewers``). Output:
+    ``ts, stream, ip, uid, ip_uid, uid_per_ip, pairs_per_ip``.
+    """
+    wide = counts.groupBy("ts", "stream").agg(
+        F.max(F.when(F.col("method") == "ip", F.col("viewers"))).alias("ip"),
+        F.max(F.when(F.col("method") == "uid", F.col("viewers"))).alias("uid"),
+        F.max(F.when(F.col("method") == "ip+uid", F.col("viewers"))).alias("ip_uid"))
+    return wide.select("ts", "stream", "ip", "uid", "ip_uid",
+                       F.round(F.col("uid") / F.col("ip"), 4).alias("uid_per_ip"),
+                       F.round(F.col("ip_uid") / F.col("ip"), 4).alias("pairs_per_ip"))

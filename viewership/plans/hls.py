@@ -168,6 +168,24 @@ def latest_replace_job(spark: SparkSession, root: str,
     return hls.replace_hls_snapshot(tables.latest(spark, root), fresh)
 
 
+# The three minute counts side by side, with cookie-to-address ratios.
+METHOD_DIVERGENCE_TZ = f"""
+SELECT ts, stream,
+  max(viewers) FILTER (WHERE method = 'ip') AS ip,
+  max(viewers) FILTER (WHERE method = 'uid') AS uid,
+  max(viewers) FILTER (WHERE method = 'ip+uid') AS ip_uid,
+  round(max(viewers) FILTER (WHERE method = 'uid') / max(viewers) FILTER (WHERE method = 'ip'), 4) AS uid_per_ip,
+  round(max(viewers) FILTER (WHERE method = 'ip+uid') / max(viewers) FILTER (WHERE method = 'ip'), 4) AS pairs_per_ip
+FROM ({MINUTE_VIEWERS_TZ}) GROUP BY ts, stream
+"""
+
+
+def method_divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute and stream, the three counts and their ratios."""
+    prepare(spark)
+    return hls.method_divergence(hls.bucket_viewers(tables.loads(spark, root), "minute"))
+
+
 # Oracle statements as published: timestamps as naive UTC values.
 MINUTE_VIEWERS_SQL = naive_utc(MINUTE_VIEWERS_TZ, 'ts')
 HOURLY_VIEWERS_SQL = naive_utc(HOURLY_VIEWERS_TZ, 'ts')
@@ -178,3 +196,4 @@ RETENTION_SQL = naive_utc(RETENTION_TZ, 'ts')
 PLAYLIST_REQUESTS_SQL = naive_utc(PLAYLIST_REQUESTS_TZ, 'ts')
 CURRENT_SQL = CURRENT_TZ
 LATEST_REPLACE_SQL = naive_utc(LATEST_REPLACE_TZ, 'ts')
+METHOD_DIVERGENCE_SQL = naive_utc(METHOD_DIVERGENCE_TZ, 'ts')

@@ -97,11 +97,7 @@ class Run:
         """Rollup into history by maximum (touched days only), purge, snapshot
         replacement, read-back of the configured method."""
         p, store = self.params, self.store
-        loads = store.read("loads")
-        new = hls.minute_viewers(loads)
-        days = new.select(F.lit("hls").alias("source"), F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
-        touched = store.read("history", with_partitions=True).join(days, ["source", "day"], "left_semi")
-        store.replace_partitions("history", ops.upsert_history(touched.drop("day"), new, "max"))
+        merge_counts(store, hls.minute_viewers(store.read("loads")), "max")
         purge_loads(store, p)
         fresh = materialize(hls.trailing_viewers(store.read("loads"), p.as_of, p.trailing))
         store.replace_partition("latest", {"source": "hls"}, fresh)
@@ -161,6 +157,22 @@ class Run:
         return result
 
 
+def merge_counts(store: TableStore, new: DataFrame, how: str = "max") -> None:
+    """Merges per-minute counts into the stored history, rewriting only the
+    (source, day) partitions the counts touch."""
+    new = materialize(new)
+    days = new.select("source", F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
+    touched = store.read("history", with_partitions=True).join(days, ["source", "day"], "left_semi")
+    store.replace_partitions("history", ops.upsert_history(touched.drop("day"), new, how))
+
+
+def append_counts(store: TableStore, rows: DataFrame) -> None:
+    """Appends history rows whose key is not stored yet; a retry adds nothing."""
+    history = store.read("history")
+    store.append("history", materialize(
+        rows.select(*ops.HISTORY_COLS).join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")))
+
+
 def purge_loads(store: TableStore, params: RunParameters) -> None:
     """Removes stored loads older than ``as_of - retention``: hour partitions
     holding expired rows are rewritten with their surviving rows, wholly
@@ -192,12 +204,105 @@ def responses_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """The stored load log after the purge at ``params.as_of``."""
-    store = fresh_store(spark, root, "retention")
+    """Stores the landed load log as it is, rolls its minutes into history
+    first, then purges rows older than ``as_of - retention``. Returns the
+    stored log afterwards: every surviving row, copies and invalid rows
+    included."""
+    prepare(spark)
+    store = TableStore(spark, new_run_dir(spark, "retention"))
+    store.write("loads", tables.loads(spark, root))
+    store.write("history", tables.history(spark, root))
+    merge_counts(store, hls.minute_viewers(store.read("loads")), "max")
     purge_loads(store, params)
     return store.read("loads")
 
 
+def _history_store(spark: SparkSession, root: str, name: str) -> TableStore:
+    prepare(spark)
+    store = TableStore(spark, new_run_dir(spark, name))
+    store.write("history", tables.history(spark, root))
+    return store
+
+
+def upsert_max_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the minute counts into a stored history by maximum, touched
+    days only; returns the stored history."""
+    store = _history_store(spark, root, "upsert-max")
+    merge_counts(store, hls.minute_viewers(tables.loads(spark, root)), "max")
+    return store.read("history")
+
+
+def upsert_replace_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the minute counts into a stored history, new values winning;
+    returns the stored history."""
+    store = _history_store(spark, root, "upsert-replace")
+    merge_counts(store, hls.minute_viewers(tables.loads(spark, root)), "replace")
+    return store.read("history")
+
+
+def history_append_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
+    """Appends every run's polled counts to a stored history, skipping
+    stored keys; returns the stored history."""
+    from viewership.plans.tables import polled_counts
+    from viewership.plans.youtube import VideoInputs
+    store = _history_store(spark, root, "append")
+    append_counts(store, ops.polled_rows(polled_counts(VideoInputs(spark, root, params))))
+    return store.read("history")
+
+
+def history_backfill_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
+    """Rebuilds the stored history: HLS minutes merged by maximum, then every
+    run's polled counts appended. Each step is safe to rerun."""
+    from viewership.plans.tables import polled_counts
+    from viewership.plans.youtube import VideoInputs
+    store = _history_store(spark, root, "history-backfill")
+    merge_counts(store, hls.minute_viewers(tables.loads(spark, root)), "max")
+    append_counts(store, ops.polled_rows(polled_counts(VideoInputs(spark, root, params))))
+    return store.read("history")
+
+
+def _latest_store(spark: SparkSession, root: str, name: str) -> TableStore:
+    prepare(spark)
+    store = TableStore(spark, new_run_dir(spark, name))
+    store.write("latest", tables.latest(spark, root))
+    return store
+
+
+def hls_latest_replace_store_job(spark: SparkSession, root: str,
+                                 params: RunParameters = DEFAULTS) -> DataFrame:
+    """Replaces the stored snapshot's hls partition with the trailing counts
+    at ``as_of`` in one write; returns the stored snapshot."""
+    store = _latest_store(spark, root, "hls-latest")
+    fresh = hls.trailing_viewers(tables.loads(spark, root), params.as_of, params.trailing)
+    store.replace_partition("latest", {"source": "hls"}, materialize(fresh))
+    return store.read("latest")
+
+
+def latest_replace_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
+    """Replaces the stored snapshot partition of each source that is healthy
+    at ``params.tick``; failed sources keep theirs. Returns the snapshot."""
+    from viewership.plans.tables import latest_replace_job
+    store = _latest_store(spark, root, "latest-replace")
+    new = materialize(latest_replace_job(spark, root, params))
+    for source in ("rtmp", "icecast", "youtube"):
+        rows = new.where(F.col("source") == source)
+        old = store.read("latest").where(F.col("source") == source)
+        if rows.exceptAll(old).isEmpty() and old.exceptAll(rows).isEmpty():
+            continue
+        store.replace_partition("latest", {"source": source}, rows)
+    return store.read("latest")
+
+
+def latest_rebuild_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
+    """Writes the rebuilt snapshot as a table partitioned by source; returns
+    it as stored."""
+    from viewership.plans.tables import latest_rebuild_job
+    prepare(spark)
+    store = TableStore(spark, new_run_dir(spark, "latest-rebuild"))
+    store.write("latest", latest_rebuild_job(spark, root, params))
+    return store.read("latest")
+
+
 def hls_tick_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's HLS step with its writes: history merge, purge, snapshot."""
     return Run(spark, root, fresh_store(spark, root, "hls-tick"), params).hls()

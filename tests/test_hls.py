@@ -34,6 +34,7 @@ def _loads(spark, rows):
                                  schemas.LOADS)
 
 
+# Made-up playlist loads for the test, with boundary times and invalid rows.
 HAND = [
     (utc(2024, 1, 1, 12, 0, 0), "192.0.2.1", 1, "tv-1080"),
     (utc(2024, 1, 1, 12, 0, 10), "192.0.2.1", 1, "tv-1080"),

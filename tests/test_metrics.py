@@ -54,6 +54,7 @@ def test_backfill_matches_brute_force(spark, scale):
 
 
 def test_zero_fill_by_hand(spark):
+    # Made-up series, observations and host name for the test.
     t = datetime(2024, 1, 1, 12, 0)
     required = spark.createDataFrame(
         [Row(source="youtube", stream="live")]

@@ -52,6 +52,7 @@ def test_append_matches_brute_force(spark):
 
 
 def test_replace_sources_clears_and_keeps(spark):
+    # Made-up snapshot rows for the test.
     t0 = datetime(2024, 1, 1)
     latest = spark.createDataFrame([
         Row(source="rtmp", stream="a", method="live", ts=t0, viewers=3),
@@ -64,6 +65,7 @@ def test_replace_sources_clears_and_keeps(spark):
 
 
 def test_violations_by_hand(spark):
+    # Made-up rows for the test, each breaking one stored-table rule.
     t0 = datetime(2024, 1, 1)
     hist = spark.createDataFrame([
         Row(ts=t0, source="hls", stream="a" * 16, method="uid", viewers=32767),

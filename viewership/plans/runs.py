@@ -182,8 +182,11 @@ def purge_loads(store: TableStore, params: RunParameters) -> None:
     loads = store.read("loads", with_partitions=True)
     hours = [r["hour"] for r in loads.where(F.col("hour") <= cut_hour).select("hour").distinct().collect()]
     for h in hours:
-        keep = loads.where((F.col("hour") == h) & (F.col("ts") >= F.lit(cutoff))).drop("hour")
-        store.replace_partition("loads", {"hour": h}, keep)
+        if h < cut_hour:
+            store.clear_partition("loads", {"hour": h})
+    if cut_hour in hours:
+        keep = loads.where((F.col("hour") == cut_hour) & (F.col("ts") >= F.lit(cutoff))).drop("hour")
+        store.replace_partition("loads", {"hour": cut_hour}, keep)
 
 
 def loads_ingest_job(spark: SparkSession, root: str) -> DataFrame:

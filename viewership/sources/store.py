@@ -115,12 +115,19 @@ class TableStore:
         staged.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
         self.drop_staging()
 
+    def clear_partition(self, name: str, values: dict) -> None:
+        """Empties one partition with a single Spark overwrite; nothing is
+        read, so no staging is needed."""
+        schema, parts = LAYOUT[name]
+        sub = "/".join(f"{c}={values[c]}" for c in parts)
+        cols = T.StructType([f for f in schema.fields if f.name not in parts])
+        self.spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
+
     def write(self, name: str, df: DataFrame) -> None:
-        """Writes a table from scratch (first load or full rebuild)."""
+        """Writes a table from scratch (first load or full rebuild) from rows
+        that do not read this table."""
         _, parts = LAYOUT[name]
-        staged = self._stage(name, self._with_parts(name, df))
-        staged.write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
-        self.drop_staging()
+        self._with_parts(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
 
     def drop_staging(self) -> None:
         """Removes the staging folders this store made in this run."""

@@ -45,8 +45,8 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     stored_bad = store.read("quarantine")
     store.append("quarantine", bad.dropDuplicates().join(
         stored_bad, list(stored_bad.columns), "left_anti"))
-    good = ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream").dropDuplicates()
-    stored = store.read("loads")
+    good = materialize(ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream").dropDuplicates())
+    stored = store.read_touched("loads", good).drop("hour")
     new = good.join(stored, ["ts", "ip", "uid", "stream"], "left_anti")
     store.append("loads", materialize(new))
     return store.read("loads")
@@ -56,9 +56,8 @@ def ingest_answers(store: TableStore, landed: DataFrame) -> DataFrame:
     """Settles landed answers together with the stored ones of the touched
     (source, day) partitions and rewrites just those partitions. Rerunning
     gives the same rows. Returns the stored answers."""
-    settled = polls.settle_answers(landed)
-    touched = settled.select("source", F.date_format("tick", "yyyy-MM-dd").alias("day")).distinct()
-    stored = store.read("answers", with_partitions=True).join(touched, ["source", "day"], "left_semi")
+    settled = materialize(polls.settle_answers(landed))
+    stored = store.read_touched("answers", settled)
     merged = polls.settle_answers(stored.drop("day").unionByName(settled.select(*stored.drop("day").columns)))
     store.replace_partitions("answers", merged)
     return store.read("answers")
@@ -161,16 +160,16 @@ def merge_counts(store: TableStore, new: DataFrame, how: str = "max") -> None:
     """Merges per-minute counts into the stored history, rewriting only the
     (source, day) partitions the counts touch."""
     new = materialize(new)
-    days = new.select("source", F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
-    touched = store.read("history", with_partitions=True).join(days, ["source", "day"], "left_semi")
+    touched = store.read_touched("history", new)
     store.replace_partitions("history", ops.upsert_history(touched.drop("day"), new, how))
 
 
 def append_counts(store: TableStore, rows: DataFrame) -> None:
     """Appends history rows whose key is not stored yet; a retry adds nothing."""
-    history = store.read("history")
+    rows = materialize(rows.select(*ops.HISTORY_COLS))
+    history = store.read_touched("history", rows)
     store.append("history", materialize(
-        rows.select(*ops.HISTORY_COLS).join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")))
+        rows.join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")))
 
 
 def purge_loads(store: TableStore, params: RunParameters) -> None:

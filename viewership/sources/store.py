@@ -77,6 +77,30 @@ class TableStore:
             df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
         return df if with_partitions else df.select(*schema.fieldNames())
 
+    def read_touched(self, name: str, rows: DataFrame, max_values: int = 10_000) -> DataFrame:
+        """The stored rows (with partition columns) of the partitions that
+        ``rows`` fall into.
+
+        The touched partition values, a short list, are collected and turned
+        into a partition filter, so the scan opens only those partitions;
+        beyond ``max_values`` a semi-join selects them instead.
+        """
+        _, parts = LAYOUT[name]
+        keys = self._with_parts(name, rows).select(*parts).distinct()
+        stored = self.read(name, with_partitions=True)
+        values = keys.limit(max_values + 1).collect()
+        if len(values) > max_values:
+            return stored.join(keys, list(parts), "left_semi")
+        if not values:
+            return stored.where(F.lit(False))
+        cond = F.lit(False)
+        for v in values:
+            one = F.lit(True)
+            for c in parts:
+                one = one & (F.col(c) == F.lit(v[c]))
+            cond = cond | one
+        return stored.where(cond)
+
     def _with_parts(self, name: str, df: DataFrame) -> DataFrame:
         schema, parts = LAYOUT[name]
         out = df.select(*schema.fieldNames())

@@ -73,9 +73,8 @@ def minute_viewers_stream(loads: DataFrame, store: TableStore, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = materialize(batch.select(F.col("minute").alias("ts"), F.lit("hls").alias("source"),
                                        "stream", "method", F.col("count").alias("viewers")))
-        days = new.select(F.lit("hls").alias("source"), F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
         for name in ("counts", "history"):
-            stored = store.read(name, with_partitions=True).join(days, ["source", "day"], "left_semi")
+            stored = store.read_touched(name, new)
             store.replace_partitions(name, ops.upsert_history(stored.drop("day"), new, "max"))
 
     return _writer(counted, checkpoint, once).outputMode("update").foreachBatch(merge).start()
@@ -138,8 +137,9 @@ def process_polled(r: RunInputs, store: TableStore) -> DataFrame:
     new = ops.polled_rows(counts)
     # "counts" keeps every emitted row; history gets the rows whose key it
     # does not hold yet. Both anti-joins make a replayed batch a no-op.
+    new = materialize(new)
     for name in ("counts", "history"):
-        stored = store.read(name)
+        stored = store.read_touched(name, new)
         store.append(name, new.join(stored.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti"))
     ok = r.health().where(F.col("ok")).select("tick", "source").unionByName(
         youtube.refresh_health(records).where(F.col("ok")).select("tick", F.lit("youtube").alias("source")))
@@ -302,11 +302,11 @@ def rollup_stream(loads: DataFrame, store: TableStore, checkpoint: str, once: bo
     def roll(batch: DataFrame, batch_id: int) -> None:
         ingest_loads(store, batch)
         minutes = batch.where(valid_load()).select(F.date_trunc("minute", "ts").alias("ts"), "stream").distinct()
-        stored = store.read("loads").withColumn("minute", F.date_trunc("minute", "ts"))
+        stored = store.read_touched("loads", batch.select(*schemas.LOADS.fieldNames())).drop("hour").withColumn(
+            "minute", F.date_trunc("minute", "ts"))
         touched = stored.join(minutes.withColumnRenamed("ts", "minute"), ["minute", "stream"], "left_semi")
         new = materialize(hls.minute_viewers(touched.drop("minute")))
-        days = new.select(F.lit("hls").alias("source"), F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
-        hist = store.read("history", with_partitions=True).join(days, ["source", "day"], "left_semi")
+        hist = store.read_touched("history", new)
         store.replace_partitions("history", ops.upsert_history(hist.drop("day"), new, "max"))
 
     return _writer(loads, checkpoint, once).foreachBatch(roll).start()

@@ -1,3 +1,5 @@
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
 from tests import brute
@@ -61,3 +63,12 @@ def test_decoders_cover_all_answers(spark, root):
             if doc is not None:
                 n_entries += len(brute.ice_entries(doc))
     assert polls.icecast_decode_job(spark, root).count() == n_entries
+
+
+def test_edge_shares_match_brute_force(spark, root):
+    per_edge, total = brute.rtmp_viewers(root)
+    got = {(r.tick, r.edge, r.stream): (r.viewers, r.share) for r in polls.rtmp_edge_share_job(spark, root).collect()}
+    assert got.keys() == per_edge.keys()
+    for (t, e, s), n in per_edge.items():
+        share = float(Decimal(n / total[(t, s)]).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+        assert got[(t, e, s)] == (n, share)

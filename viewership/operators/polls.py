@@ -190,3 +190,16 @@ def icecast_listeners(answers: DataFrame, active: DataFrame, health: DataFrame)
             .where(F.col("listeners") >= 1))
     return rows.groupBy("tick", "mount").agg(F.max_by("listeners", "pos").alias("viewers")).select(
         "tick", F.lit("icecast").alias("source"), F.col("mount").alias("stream"), "viewers")
+
+
+def edge_shares(edge_viewers: DataFrame) -> DataFrame:
+    """Each edge's share of a stream's RTMP viewers at a tick; an edge whose
+    share drops to nothing while the others hold points at an edge that
+    stopped reporting. The window holds the few edges of one tick and stream.
+
+    Output: ``tick, edge, stream, viewers, share``.
+    """
+    from pyspark.sql import Window
+    total = F.sum("viewers").over(Window.partitionBy("tick", "stream"))
+    return edge_viewers.select("tick", "edge", "stream", "viewers",
+                               F.round(F.col("viewers") / total, 4).alias("share"))

@@ -149,6 +149,12 @@ def rtmp_viewers_job(spark: SparkSession, root: str,
     return PollInputs(spark, root).rtmp_viewers(params.rtmp_app)
 
 
+def rtmp_edge_share_job(spark: SparkSession, root: str,
+                        params: RunParameters = DEFAULTS) -> DataFrame:
+    """Each edge's share of every stream's RTMP viewers, per run."""
+    return polls.edge_shares(PollInputs(spark, root).rtmp_edge_viewers(params.rtmp_app))
+
+
 def icecast_decode_job(spark: SparkSession, root: str) -> DataFrame:
     """Every mount entry of every landed, valid Icecast answer."""
     return documents.decode_icecast(PollInputs(spark, root).answers)

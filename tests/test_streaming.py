@@ -85,3 +85,34 @@ def test_minute_viewers_across_batches_and_restart(spark):
     got = run()
     assert got[(d, "ip")] == 2 and got[(d, "ip+uid")] == 3
     assert got[(d.replace(hour=2), "uid")] == 1
+
+
+def test_polls_restart_equals_one_run(spark, root):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    from viewership.sources import tables as t
+    # Split the landed runs into two arrivals at a tick boundary.
+    runs_table = pq.read_table(os.path.join(root, "runs.parquet")).sort_by("tick")
+    cut = runs_table.column("tick")[runs_table.num_rows // 2]
+    first = runs_table.filter(pc.less_equal(runs_table["tick"], cut))
+    second = runs_table.filter(pc.greater(runs_table["tick"], cut))
+    landing = tempfile.mkdtemp(prefix="runs-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    ck = tempfile.mkdtemp(prefix="ckpt-")
+    store.write("history", t.history(spark, root))
+    jobs._run(jobs.answers_ingest_stream(jobs.file_stream(spark, os.path.join(root, "poll_responses.parquet"),
+                                                          schemas.RESPONSES), store, f"{ck}/answers"))
+    handle = jobs.polls_handler(spark, root, store)
+    for i, part in enumerate([first, second]):
+        pq.write_table(part, os.path.join(landing, f"runs-{i}.parquet"))
+        jobs._run(jobs.tick_stream(spark, jobs.file_stream(spark, landing, schemas.RUNS), f"{ck}/ticks", True, handle))
+    # The emitted rows equal the one-shot job's (which leaves out keys stored
+    # before the stream began) plus those stored keys.
+    got = rows_of_spark(store.read("counts"))
+    assert got == rows_of_spark(jobs.polls_job(spark, root).unionByName(
+        store.read("counts").join(t.history(spark, root).select("ts", "source", "stream", "method"),
+                                  ["ts", "source", "stream", "method"], "left_semi")))
+    latest = {(r.source, r.stream): r.viewers for r in store.read("latest").collect()}
+    rebuilt = {(r.source, r.stream): r.viewers for r in tables.latest_rebuild_job(spark, root).collect()
+               if r.source != "hls"}
+    assert latest == rebuilt

@@ -153,6 +153,17 @@ def process_polled(r: RunInputs, store: TableStore) -> DataFrame:
     return r.rtmp_viewers(r.params.rtmp_app).unionByName(r.icecast_listeners()).unionByName(totals)
 
 
+def polls_handler(spark: SparkSession, root: str, store: TableStore, params: RunParameters = DEFAULTS):
+    """Per batch of run ticks: the polled steps and their metric lines."""
+
+    def handle(batch_runs: DataFrame) -> None:
+        r = _batch_inputs(spark, root, store, batch_runs, params)
+        polled = materialize(process_polled(r, store))
+        store.replace_partitions("lines", metrics.lines(polled, metrics.run_hosts(r.runs)))
+
+    return handle
+
+
 def tick_stream(spark: SparkSession, runs: DataFrame, checkpoint: str, once: bool,
                 handle) -> StreamingQuery:
     """Drives ``handle(batch_runs)`` with every micro-batch of run rows,
@@ -234,14 +245,8 @@ def polls_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS)
     store, ck = _store(spark, "stream-polls")
     store.write("history", tables.history(spark, root))
     _land_all(spark, root, store, ck, loads=False, answers=True)
-
-    def handle(batch_runs: DataFrame) -> None:
-        r = _batch_inputs(spark, root, store, batch_runs, params)
-        polled = materialize(process_polled(r, store))
-        store.replace_partitions("lines", metrics.lines(polled, metrics.run_hosts(r.runs)))
-
     _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
-                     f"{ck}/ticks", True, handle))
+                     f"{ck}/ticks", True, polls_handler(spark, root, store, params)))
     stored_before = tables.history(spark, root).select(*ops.HISTORY_KEY)
     return store.read("counts").join(stored_before, ops.HISTORY_KEY, "left_anti")
 

@@ -1,0 +1,49 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewership.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node of `edges` (a, b): node, component.
+
+    Large-star and small-star steps alternate until the edges no longer change:
+    each step links a node's neighbours to the smallest node among them. Edges
+    never multiply, and a graph of n nodes needs about log n rounds. Every round
+    is written to the checkpoint folder. Edges with a null end are ignored; a node
+    without edges has no row.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        edges = _small_star(_large_star(edges)).checkpoint()
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest of them all."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    return (down.join(least, "a")
+            .select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("e"))
+            .select(F.col("e.a").alias("a"), F.col("e.least").alias("b"))
+            .where("a <> b").distinct())

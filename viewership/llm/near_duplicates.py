@@ -122,14 +122,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Null and empty texts have no shingles and are linked with nothing. Rows of one
     doc_id are one document if their shingles are equal; otherwise each row has its
-    own group, named by the same rule. Rows without a doc_id are left out. Other
-    columns are ignored.
+    own group, named by the same rule. Rows without a doc_id have a null component_id
+    and link nothing. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = docs.mapInArrow(
         _describe(similarity), "doc_id long, n_shingles long, set_hash long, keys binary").checkpoint()
-    sets = (described.where("n_shingles > 0").groupBy("set_hash")
+    sets = (described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash")
             .agg(F.min("doc_id").alias("entry"), F.min_by("keys", "doc_id").alias("keys")))
 
     shared = Window.partitionBy("key").orderBy("entry")
@@ -155,7 +155,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
              .groupBy("block", "i", "j").applyInArrow(compare, "a long, b long"))
     groups = connected_components(links).withColumnsRenamed({"node": "entry", "component": "group"})
     members = described.join(sets.select("set_hash", "entry"), "set_hash", "left").join(groups, "entry", "left")
-    return members.select("doc_id", "n_shingles", F.coalesce("group", "entry", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "entry", "doc_id"))
+    return members.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 class SignatureTree:

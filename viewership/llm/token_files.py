@@ -30,7 +30,7 @@ from viewership.session import checkpoint_root
 
 NO_ID = -(1 << 63)
 SECTIONS = ("vocab", "doc_ids", "length_control", "length_data", "control", "data")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 2_000_000
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
@@ -75,8 +75,9 @@ def read_token_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class WordEncoder:
-    """Encodes texts word by word, and each distinct word once. For tokenizers that never
-    join characters across white space, this gives the ids of the whole text."""
+    """Encodes texts word by word, and each distinct word once. For tokenizers that read
+    A-Z as a-z and never join characters across white space, this gives the ids of the
+    whole text."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -84,7 +85,8 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and the end id."""
-        words = [text.split() for text in texts]
+        # Letters are read in lower case anyway, but names of special tokens are not.
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))
@@ -94,6 +96,17 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) + end for w in words]
 
 
+_encoders: dict[int, WordEncoder] = {}
+
+
+def _on_worker(tokenizer: str) -> WordEncoder:
+    """An encoder that the tasks of one worker share, with the words it knows."""
+    key = hash(tokenizer)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer)
+    return _encoders[key]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """Writes the ids of `docs` (doc_id, text) to files in `folder`, in ascending order of
     doc_id, nulls first. Returns the list of files: part, name, n_ids. Null texts are empty
@@ -103,7 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, doc_ids, ids = WordEncoder(tokenizer.value), [], []
+        encoder, doc_ids, ids = _on_worker(tokenizer.value), [], []
         for batch in batches:
             doc_ids.append(np.asarray(pc.fill_null(batch["doc_id"], NO_ID)))
             ids += encoder.encode([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], end_id)

@@ -2,8 +2,10 @@
 
 1. Documents are split into blocks that no link crosses. The space of shingle
    hashes is cut into one segment more than two linked documents can differ in
-   shingles, so they agree on all shingles of at least one segment. Documents that
-   share such a segment are joined, and the connected components are the blocks.
+   shingles, so they agree on all shingles of some segments. Of these, each document
+   may leave out its most common ones, as long as one is sure to be left; so passages
+   that many documents quote join nothing. Documents that share one of the other
+   segments are joined, and the connected components are the blocks.
 2. Inside a block a signature tree finds the linked pairs. Its nodes hold the
    OR-combined bitmaps of their documents' shingles and the range of their sizes.
    Two nodes are visited together only if some pair below them can still overlap
@@ -31,6 +33,7 @@ from viewership.session import checkpoint_root
 
 LEAF = 8
 FANOUT = 8
+WIDEST = 13  # a bitmap has at most 2**WIDEST bits
 
 
 @dataclass(frozen=True)
@@ -72,26 +75,27 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def segment_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of which two linked, unequal sets share at least one.
+def segment_keys(shingles: np.ndarray, similarity: Similarity) -> list[tuple[int, np.ndarray]]:
+    """For each size band of a set: its keys, and how many of them it may leave out.
 
-    One key stands for all shingles of one segment. Linked sets differ in fewer
-    shingles than there are segments, so some segment is equal in both. Should
-    all equal ones be empty, then each set fills no more segments than it can
-    differ in; such rare sets share one more key.
+    A key stands for all shingles of one segment. Any linked set differs from this one in
+    at most `differ` shingles and so has all but `differ` of its keys. If both leave out
+    one key fewer than that, the most common ones first, they still share one. A set that
+    fills no more than `differ` segments gets one more key, which all such sets of the
+    band share; with this many segments they are rare.
     """
-    keys = []
+    out = []
+    differ = len(shingles) * (100 - similarity.percent) // similarity.percent
     for band in similarity.bands(len(shingles)):
-        differ = similarity.differ((2 << band) - 1)
-        segments = differ + differ // 10 + 4 if differ else 1
+        most = similarity.differ((2 << band) - 1)
+        segments = most + most // 10 + 4 if most else 1
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(segment, prepend=segment[0] + np.uint64(1)))
-        content = np.add.reduceat(mix(shingles), first)
-        name = segment[first] + np.uint64(band << 40)
-        keys.append(mix(content + mix(name)))
+        keys = mix(np.add.reduceat(mix(shingles), first) + mix(segment[first] + np.uint64(band << 40)))
         if len(first) <= differ:
-            keys.append(mix(np.array([band + (1 << 60)], dtype=np.uint64)))
-    return np.concatenate(keys).view(np.int64)
+            keys = np.append(keys, mix(np.array([band + (1 << 60)], dtype=np.uint64)))
+        out.append((max(0, len(first) - differ - 1), keys.view(np.int64)))
+    return out
 
 
 def _describe(similarity: Similarity):
@@ -102,21 +106,37 @@ def _describe(similarity: Similarity):
             for s in shingle_sets(batch["text"], similarity.words):
                 sizes.append(len(s))
                 sums.append(int(mix(mix(s) ^ np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)))
-                keys.append(segment_keys(s, similarity).tobytes() if len(s) else b"")
+                keys.append(_pack(segment_keys(s, similarity)) if len(s) else b"")
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(keys, pa.binary())],
                 ["doc_id", "n_shingles", "set_hash", "keys"])
     return run
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [np.frombuffer(k, dtype=np.int64) for k in batch["keys"].to_pylist()]
-        entry = np.repeat(np.asarray(batch["entry"]), [len(k) for k in keys])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(entry)], ["key", "entry"])
+def _pack(bands: list[tuple[int, np.ndarray]]) -> bytes:
+    return b"".join(np.append([len(keys), spare], keys).astype(np.int64).tobytes() for spare, keys in bands)
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), chunk: int = 4096) -> DataFrame:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each key of each band."""
+    for batch in batches:
+        found, counts, spares, bands, entries = [], [], [], [], []
+        for entry, packed in zip(batch["entry"].to_pylist(), batch["keys"].to_pylist()):
+            numbers, at, band = np.frombuffer(packed, dtype=np.int64), 0, 0
+            while at < len(numbers):
+                n, spare = int(numbers[at]), int(numbers[at + 1])
+                found.append(numbers[at + 2:at + 2 + n])
+                for column, value in ((counts, n), (spares, spare), (bands, band), (entries, entry)):
+                    column.append(value)
+                at, band = at + 2 + n, band + 1
+        if found:
+            columns = [np.repeat(np.array(c, dtype=t), counts) for c, t in
+                       ((entries, np.int64), (bands, np.int32), (spares, np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *map(pa.array, columns)],
+                                             ["key", "entry", "band", "spare"])
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), chunk: int = 2048) -> DataFrame:
     """Each row of `docs` (doc_id, text) with n_shingles and component_id, the
     smallest doc_id that links lead to.
 
@@ -132,9 +152,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = (described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash")
             .agg(F.min("doc_id").alias("entry"), F.min_by("keys", "doc_id").alias("keys")))
 
-    shared = Window.partitionBy("key").orderBy("entry")
-    edges = (sets.select("entry", "keys").mapInArrow(_unpack, "key long, entry long")
-             .withColumn("b", F.first("entry").over(shared)).where("b <> entry")
+    same_key = Window.partitionBy("key")
+    common_first = Window.partitionBy("entry", "band").orderBy(F.desc("holders"), "key")
+    edges = (sets.select("entry", "keys").mapInArrow(_unpack, "key long, entry long, band int, spare int")
+             .withColumn("holders", F.count("*").over(same_key)).where("holders > 1")
+             .withColumn("place", F.row_number().over(common_first)).where("place > spare")
+             .withColumn("b", F.first("entry").over(same_key.orderBy("entry"))).where("b <> entry")
              .select(F.col("entry").alias("a"), "b"))
     blocks = connected_components(edges).withColumnsRenamed({"node": "doc_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
@@ -167,16 +190,18 @@ class SignatureTree:
         self.order = np.argsort([len(s) for s in sets], kind="stable")
         self.sets = [sets[i] for i in self.order]
         size = np.array([len(s) for s in self.sets])
-        width = 1 << int(min(16, max(6, int(size.max()).bit_length() + 2)))
-        bits = np.zeros((len(sets), width), dtype=bool)
-        for row, s in zip(bits, self.sets):
-            row[(s & np.uint64(width - 1)).astype(np.int64)] = True
+        width = 1 << min(WIDEST, max(6, int(np.median(size)).bit_length() + 2))
+        bitmap = np.zeros((len(sets), width // 64), dtype=np.uint64)
+        filled = np.zeros(len(sets), dtype=np.int64)
+        for i, s in enumerate(self.sets):
+            bits = np.zeros(width, dtype=bool)
+            bits[(s & np.uint64(width - 1)).astype(np.int64)] = True
+            bitmap[i], filled[i] = np.packbits(bits).view(np.uint64), np.count_nonzero(bits)
         # A set has more shingles than bits when some of them share a bit.
-        excess = size - bits.sum(axis=1)
+        excess = size - filled
         self.group = np.arange(len(sets))
         self.levels = []
         step = 1
-        bitmap = np.packbits(bits, axis=1).view(np.uint64)
         while True:
             self.levels.append((step, bitmap, size if step == 1 else low, size if step == 1 else high, excess))
             if len(bitmap) == 1:

@@ -57,19 +57,17 @@ def test_zero_fill_by_hand(spark):
     # Made-up series, observations and host name for the test.
     t = datetime(2024, 1, 1, 12, 0)
     required = spark.createDataFrame(
-        [Row(source="youtube", stream="live")]
-        + [Row(source=s, stream=x) for s in ("hls", "rtmp") for x in ("tv-1080", "tv-720", "tv-360")]
-        + [Row(source="icecast", stream=x) for x in ("fm-flac", "fm-320", "fm-128", "fm-32", "fm-mp")],
+        [Row(source="hls", stream="lobby"), Row(source="hls", stream="stage"), Row(source="icecast", stream="talk")],
         schemas.REQUIRED)
-    observed = spark.createDataFrame([Row(tick=t, source="hls", stream="tv-1080", viewers=3),
-                                      Row(tick=t, source="rtmp", stream="tv-test", viewers=2)])
+    observed = spark.createDataFrame([Row(tick=t, source="hls", stream="lobby", viewers=3),
+                                      Row(tick=t, source="rtmp", stream="rehearsal", viewers=2)])
     ticks = spark.createDataFrame([Row(tick=t)])
     out = ops.zero_fill(observed, required, ticks).collect()
-    assert len(out) == 13
-    assert sum(1 for r in out if r.viewers == 0) == 11
+    assert {(r.source, r.stream): r.viewers for r in out} == {
+        ("hls", "lobby"): 3, ("hls", "stage"): 0, ("icecast", "talk"): 0, ("rtmp", "rehearsal"): 2}
     hosts = spark.createDataFrame([Row(tick=t, host="mon1")])
     lines = {r.value for r in ops.lines(ops.zero_fill(observed, required, ticks), hosts).collect()}
-    assert '"mon1" trapper.streams.viewers[hls,tv-1080] 3' in lines
+    assert '"mon1" trapper.streams.viewers[hls,lobby] 3' in lines
 
 
 def test_tick_metrics_consistent_with_steps(spark, small_root):

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from viewership import config
 
-# A whole decimal integer, optionally signed, at most 18 digits so the cast
-# to a 64-bit integer cannot overflow.
-_INTEGER = r"^[+-]?[0-9]{1,18}$"
+# A whole decimal integer, optionally signed.
+_INTEGER = r"^[+-]?[0-9]+$"
 
 # Playlist routing rule of the tracker: a path under /hls/ with at least one
 # more directory level, ending in .m3u8. Matched against the path without
@@ -23,9 +22,10 @@ def strip_ws(col: Column) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    """Text holding an integer after trimming, as BIGINT; otherwise NULL."""
+    """Text holding an integer after trimming, as BIGINT; otherwise, or if it
+    does not fit, NULL."""
     trimmed = strip_ws(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.cast("bigint"))
+    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("bigint"))
 
 
 def valid_load(ip: str = "ip", uid: str = "uid", stream: str = "stream") -> Column:

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 
 from viewership.functions import metric_line
 
-# Largest required-series table that is broadcast; beyond it the product is
-# planned as an ordinary join.
-REQUIRED_BROADCAST_ROWS = 10_000
-
-
 def required_grid(ticks: DataFrame, required: DataFrame) -> DataFrame:
     """Every required ``(source, stream)`` at every tick, with 0 viewers.
 
     The output is exactly ticks x required series, so it is a product by
-    definition; the series table is a short configuration list, broadcast
-    only after its size is checked.
+    definition.
     """
     series = required.select("source", "stream").distinct()
-    if series.count() <= REQUIRED_BROADCAST_ROWS:
-        series = F.broadcast(series)
     return ticks.select("tick").distinct().crossJoin(series).withColumn("viewers", F.lit(0).cast("bigint"))
 
 

@@ -19,7 +19,7 @@ from viewership.plans.polls import materialize
 from viewership.plans.sqltext import naive_utc
 from viewership.plans.tables import video_step
 from viewership.plans.youtube import one_run_span
-from viewership.session import new_run_dir, prepare
+from viewership.session import job_dir, new_run_dir, prepare
 from viewership.sources import tables
 from viewership.sources.store import TableStore
 
@@ -43,12 +43,14 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     ruled = classify_loads(landed)
     bad = ruled.where(F.col("rule").isNotNull())
     stored_bad = store.read("quarantine")
-    store.append("quarantine", bad.dropDuplicates().join(
-        stored_bad, list(stored_bad.columns), "left_anti"))
-    good = materialize(ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream").dropDuplicates())
+    bad = bad.dropDuplicates()
+    same = [bad[c].eqNullSafe(stored_bad[c]) for c in stored_bad.columns]
+    store.append("quarantine", bad.join(stored_bad, same, "left_anti"))
+    # Loads hold addresses, so they are written to no place but the store.
+    good = ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream").dropDuplicates()
     stored = store.read_touched("loads", good).drop("hour")
     new = good.join(stored, ["ts", "ip", "uid", "stream"], "left_anti")
-    store.append("loads", materialize(new))
+    store.append("loads", new)
     return store.read("loads")
 
 
@@ -189,18 +191,18 @@ def purge_loads(store: TableStore, params: RunParameters) -> None:
 
 
 def loads_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingests the landed load log into a new store: quarantine, repeats
+    """Ingests the landed load log into this input's store: quarantine, repeats
     dropped, valid loads by hour. Returns the stored loads."""
     prepare(spark)
-    store = TableStore(spark, new_run_dir(spark, "loads-ingest"))
+    store = TableStore(spark, job_dir(spark, "loads-ingest", root))
     return ingest_loads(store, tables.loads(spark, root))
 
 
 def responses_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lands the polled answers into a new store, one per request, by source
+    """Lands the polled answers into this input's store, one per request, by source
     and day. Returns the stored answers."""
     prepare(spark)
-    store = TableStore(spark, new_run_dir(spark, "answers-ingest"))
+    store = TableStore(spark, job_dir(spark, "answers-ingest", root))
     return ingest_answers(store, tables.responses(spark, root)).select(
         "tick", "kind", "endpoint", "source", "response_id", "fetched_at", "status", "body")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,14 @@ def store_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/viewership-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder that a job keeps for one input, so that a later run goes on
+    where an earlier one stopped. Across applications this needs
+    viewership.store.dir."""
+    base = spark.conf.get(STORE_CONF, None) or f"{checkpoint_root(spark)}/viewership"
+    return f"{base.rstrip('/')}/{name}-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, so reruns never collide."""
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:8]}"

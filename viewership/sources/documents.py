@@ -21,10 +21,18 @@ _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 _RTMP_ROOT = r"(?s)^\s*(<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<rtmp[\s/>]"
 
 
+# An element named like one of ours but for its case, which Spark's reader
+# would take for ours.
+_RTMP_NAMES = "rtmp|server|application|live|stream|name|nclients"
+_OTHER_CASE = rf"<(/?)(?!(?:{_RTMP_NAMES})[\s/>])((?i:{_RTMP_NAMES}))(?=[\s/>])"
+
+
 def rtmp_document(body: Column) -> Column:
     """Parsed RTMP statistics: arrays at every repeated level, so a lone
-    server, application or stream is a list of one."""
-    return F.from_xml(body, schemas.RTMP_DOC, _PERMISSIVE)
+    server, application or stream is a list of one. Element names and texts
+    count exactly as written."""
+    return F.from_xml(F.regexp_replace(body, _OTHER_CASE, "<$1other-$2"), schemas.RTMP_DOC,
+                      _PERMISSIVE | {"ignoreSurroundingSpaces": "false"})
 
 
 def rtmp_well_formed(body: Column, doc: Column) -> Column:
@@ -43,7 +51,16 @@ def rtmp_readable(doc: Column, app: str = "live") -> Column:
 
 
 def json_object(body: Column, schema: str) -> Column:
-    return F.from_json(body, schema, _PERMISSIVE)
+    """The parsed document, or NULL unless the body is one whole JSON object.
+
+    Spark's reader stops at the end of the first value. Text after it breaks
+    the body as a list's only element or as an object's only value.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string", strict)
+    whole = (F.size(alone) == 1) & held["value"].isNotNull()
+    return F.when(whole, F.from_json(body, schema, _PERMISSIVE | strict))
 
 
 def _starts(text: Column, ch: str) -> Column:

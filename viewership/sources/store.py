@@ -77,29 +77,17 @@ class TableStore:
             df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
         return df if with_partitions else df.select(*schema.fieldNames())
 
-    def read_touched(self, name: str, rows: DataFrame, max_values: int = 10_000) -> DataFrame:
+    def read_touched(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows (with partition columns) of the partitions that
-        ``rows`` fall into.
-
-        The touched partition values, a short list, are collected and turned
-        into a partition filter, so the scan opens only those partitions;
-        beyond ``max_values`` a semi-join selects them instead.
-        """
+        ``rows`` fall into. The range of each partition column prunes the
+        scan; a semi-join picks the partitions within it."""
         _, parts = LAYOUT[name]
         keys = self._with_parts(name, rows).select(*parts).distinct()
         stored = self.read(name, with_partitions=True)
-        values = keys.limit(max_values + 1).collect()
-        if len(values) > max_values:
-            return stored.join(keys, list(parts), "left_semi")
-        if not values:
-            return stored.where(F.lit(False))
-        cond = F.lit(False)
-        for v in values:
-            one = F.lit(True)
-            for c in parts:
-                one = one & (F.col(c) == F.lit(v[c]))
-            cond = cond | one
-        return stored.where(cond)
+        bounds = keys.agg(*(f(c).alias(f"{c}_{n}") for c in parts for n, f in (("low", F.min), ("high", F.max)))).first()
+        for c in parts:
+            stored = stored.where(F.col(c).between(F.lit(bounds[f"{c}_low"]), F.lit(bounds[f"{c}_high"])))
+        return stored.join(keys, list(parts), "left_semi")
 
     def _with_parts(self, name: str, df: DataFrame) -> DataFrame:
         schema, parts = LAYOUT[name]
@@ -109,10 +97,18 @@ class TableStore:
                 out = out.withColumn(c, expr())
         return out
 
+    def _laid_out(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows as they are written: few files to a partition, however large it
+        is, and each file in time order, so that readers can skip parts of it."""
+        schema, parts = LAYOUT[name]
+        time = [f.name for f in schema.fields if f.dataType == schemas.TS][:1]
+        return (self._with_parts(name, df).hint("rebalance", *map(F.col, parts))
+                .sortWithinPartitions(*parts, *time))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Adds rows; the commit of a Spark write is all or nothing."""
         _, parts = LAYOUT[name]
-        self._with_parts(name, df).write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        self._laid_out(name, df).write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
@@ -125,7 +121,7 @@ class TableStore:
         """Replaces every partition ``rows`` touches with exactly ``rows``;
         untouched partitions stay as they are."""
         _, parts = LAYOUT[name]
-        staged = self._stage(name, self._with_parts(name, rows))
+        staged = self._stage(name, self._laid_out(name, rows))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
         self.drop_staging()
@@ -133,10 +129,13 @@ class TableStore:
     def replace_partition(self, name: str, values: dict, rows: DataFrame) -> None:
         """Replaces one partition, possibly with no rows (which clears it)."""
         schema, parts = LAYOUT[name]
-        staged = self._stage(name, self._with_parts(name, rows)).select(*schema.fieldNames())
-        sub = "/".join(f"{c}={values[c]}" for c in parts)
-        cols = [c for c in schema.fieldNames() if c not in parts]
-        staged.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
+        staged = self._stage(name, self._laid_out(name, rows))
+        if staged.isEmpty():
+            self.clear_partition(name, values)
+        else:
+            # The old files go when the new ones are complete.
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).parquet(self.path(name)))
         self.drop_staging()
 
     def clear_partition(self, name: str, values: dict) -> None:
@@ -151,7 +150,13 @@ class TableStore:
         """Writes a table from scratch (first load or full rebuild) from rows
         that do not read this table."""
         _, parts = LAYOUT[name]
-        self._with_parts(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+        self._laid_out(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+
+    def seed(self, name: str, df: DataFrame) -> None:
+        """Writes a table unless an earlier run has written it already."""
+        fs, done = self._fs(f"{self.path(name)}/_SUCCESS")
+        if not fs.exists(done):
+            self.write(name, df)
 
     def drop_staging(self) -> None:
         """Removes the staging folders this store made in this run."""

@@ -20,11 +20,12 @@ from viewership.operators import hls, metrics, polls, tables as ops, youtube
 from viewership.plans.metrics import RunInputs
 from viewership.plans.polls import materialize
 from viewership.plans.runs import ingest_answers, ingest_loads
-from viewership.session import new_run_dir, prepare
+from viewership.session import job_dir, prepare
 from viewership.sources import tables
 from viewership.sources.store import TableStore
 
 LATENESS = "12 hours"
+MINUTE_LATENESS = "12 hours 1 minute"  # a load is up to a minute later than its minute
 _IDENTITY = ("stack(3, 'ip', ip, 'uid', cast(uid as string), "
              "'ip+uid', concat(ip, '|', cast(uid as string))) as (method, identity)")
 
@@ -66,7 +67,7 @@ def minute_viewers_stream(loads: DataFrame, store: TableStore, checkpoint: str,
     """
     rows = loads.where(valid_load()).select(
         F.date_trunc("minute", "ts").alias("minute"), "stream", F.expr(_IDENTITY))
-    counted = (rows.withWatermark("minute", LATENESS)
+    counted = (rows.withWatermark("minute", MINUTE_LATENESS)
                .dropDuplicates(["minute", "stream", "method", "identity"])
                .groupBy("minute", "stream", "method").count())
 
@@ -178,17 +179,17 @@ def tick_stream(spark: SparkSession, runs: DataFrame, checkpoint: str, once: boo
 
 # -- jobs over a folder of landed tables ------------------------------------
 
-def _store(spark: SparkSession, name: str):
+def _store(spark: SparkSession, name: str, root: str):
     prepare(spark)
-    base = new_run_dir(spark, name)
+    base = job_dir(spark, name, root)
     return TableStore(spark, f"{base}/tables"), f"{base}/checkpoints"
 
 
 def minute_viewers_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the landed load log into per-minute counts; returns the last
     emitted count per minute, stream and method."""
-    store, ck = _store(spark, "stream-minutes")
-    store.write("history", tables.history(spark, root))
+    store, ck = _store(spark, "stream-minutes", root)
+    store.seed("history", tables.history(spark, root))
     _run(minute_viewers_stream(file_stream(spark, tables.table_path(root, "playlist_loads"), schemas.LOADS),
                                store, f"{ck}/minutes"))
     return store.read("counts")
@@ -196,7 +197,7 @@ def minute_viewers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def loads_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the landed load log into the store; returns the stored loads."""
-    store, ck = _store(spark, "stream-loads")
+    store, ck = _store(spark, "stream-loads", root)
     _run(loads_ingest_stream(file_stream(spark, tables.table_path(root, "playlist_loads"), schemas.LOADS),
                              store, f"{ck}/loads"))
     return store.read("loads")
@@ -204,7 +205,7 @@ def loads_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 def responses_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the landed answers into the store; returns the stored answers."""
-    store, ck = _store(spark, "stream-answers")
+    store, ck = _store(spark, "stream-answers", root)
     _run(answers_ingest_stream(file_stream(spark, tables.table_path(root, "poll_responses"), schemas.RESPONSES),
                                store, f"{ck}/answers"))
     return store.read("answers").select("tick", "kind", "endpoint", "source", "response_id",
@@ -223,8 +224,8 @@ def _land_all(spark: SparkSession, root: str, store: TableStore, ck: str, loads:
 def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Keeps the snapshot's hls rows current from the load stream, refreshed
     at every run tick; returns the hls rows after the latest tick."""
-    store, ck = _store(spark, "stream-trailing")
-    store.write("latest", tables.latest(spark, root))
+    store, ck = _store(spark, "stream-trailing", root)
+    store.seed("latest", tables.latest(spark, root))
     _land_all(spark, root, store, ck, loads=True, answers=False)
 
     def handle(batch_runs: DataFrame) -> None:
@@ -242,8 +243,8 @@ def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters =
 def polls_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Turns landed answers into polled history rows, snapshot updates and
     metrics, tick by tick; returns the polled rows appended to history."""
-    store, ck = _store(spark, "stream-polls")
-    store.write("history", tables.history(spark, root))
+    store, ck = _store(spark, "stream-polls", root)
+    store.seed("history", tables.history(spark, root))
     _land_all(spark, root, store, ck, loads=False, answers=True)
     _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
                      f"{ck}/ticks", True, polls_handler(spark, root, store, params)))
@@ -254,7 +255,7 @@ def polls_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS)
 def youtube_refresh_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Carries the tracked-video state from tick to tick over the answer and
     run streams; returns the per-video rows emitted."""
-    store, ck = _store(spark, "stream-videos")
+    store, ck = _store(spark, "stream-videos", root)
     _land_all(spark, root, store, ck, loads=False, answers=True)
 
     def handle(batch_runs: DataFrame) -> None:
@@ -270,8 +271,8 @@ def youtube_refresh_job(spark: SparkSession, root: str, params: RunParameters =
 def metrics_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Publishes every run's zero-filled metric lines once its loads and
     answers have landed; returns the published ``tick, value`` lines."""
-    store, ck = _store(spark, "stream-metrics")
-    store.write("history", tables.history(spark, root))
+    store, ck = _store(spark, "stream-metrics", root)
+    store.seed("history", tables.history(spark, root))
     _land_all(spark, root, store, ck, loads=True, answers=True)
     required = tables.required(spark, root)
 
@@ -293,8 +294,8 @@ def incremental_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     minutes the new loads touch are recounted, over every stored load of
     those minutes, and merged by maximum; only touched days are rewritten.
     Returns the history."""
-    store, ck = _store(spark, "rollup")
-    store.write("history", tables.history(spark, root))
+    store, ck = _store(spark, "rollup", root)
+    store.seed("history", tables.history(spark, root))
     stream = file_stream(spark, tables.table_path(root, "playlist_loads"), schemas.LOADS)
     _run(rollup_stream(stream, store, f"{ck}/rollup"))
     return store.read("history")

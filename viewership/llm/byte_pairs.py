@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDEST = 256
 NONE = np.iinfo(np.int32).max
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 
 
 class PairTable:
@@ -69,9 +69,9 @@ class BytePairs:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(split)
-        self.pairs = {(self.ranks[t[:i]], self.ranks[t[i:]]): rank for t, rank in self.ranks.items()
-                      for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
-        self.table = PairTable(self.pairs)
+        pairs = {(self.ranks[t[:i]], self.ranks[t[i:]]): rank for t, rank in self.ranks.items()
+                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self.table = PairTable(pairs)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
 
@@ -126,22 +126,27 @@ class BytePairs:
             inner = at > 0
             ranks[line[inner], at[inner] - 1] = self.table.lookup(ids[line[inner], at[inner] - 1], best[inner])
 
+    def _rank(self, left: int, right: int) -> int:
+        """The rank of the token that two tokens make, NONE if there is none."""
+        return self.ranks.get(self.tokens[left] + self.tokens[right], NONE) if min(left, right) >= 0 else NONE
+
     def _encode_long(self, piece: bytes) -> bytes:
         ids = self.byte_ids[np.frombuffer(piece, dtype=np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(self.pairs[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in self.pairs]
+        ranks = self.table.lookup(np.array(ids[:-1]), np.array(ids[1:])).tolist()
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank != NONE]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
             j = after[i]
-            if ids[i] < 0 or j >= len(ids) or self.pairs.get((ids[i], ids[j])) != rank:
+            if ids[i] < 0 or j >= len(ids) or self._rank(ids[i], ids[j]) != rank:
                 continue  # one of the two has been merged since
             ids[i], ids[j], after[i] = rank, -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids) and (ids[a], ids[b]) in self.pairs:
-                    heapq.heappush(heap, (self.pairs[ids[a], ids[b]], a))
+                if a >= 0 and b < len(ids) and (found := self._rank(ids[a], ids[b])) != NONE:
+                    heapq.heappush(heap, (found, a))
         return np.array([i for i in ids if i >= 0], dtype="<i4").tobytes()
 
 

@@ -150,7 +150,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             texts, left = Measured(batch[names.index("text")]), np.arange(len(batch))
             for rule in ordered:
                 if len(left):

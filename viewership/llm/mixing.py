@@ -159,11 +159,12 @@ def mix_texts(docs: DataFrame, block_words: int = 1024, shards: int = 256, seed:
              .agg(F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"), F.sum("n").alias("taken"))
              .join(placed.select("source_key", "start", "size", "row_hash").where("size > 0"), ["source_key", "start"])
              .select("row_hash", "spans", F.col("shard").alias("output_shard"), (F.col("taken") == F.col("size")).alias("whole")))
-    rows = (docs.withColumn("row_hash", F.xxhash64(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"))
-            .dropDuplicates(["row_hash"]))
-    return (rows.drop("output_shard").join(spans, "row_hash")
-            .withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(_cut(F.col("text"), F.col("spans"))))
-            .select(*(F.col(f"`{c}`") for c in docs.columns if c != "output_shard"), "output_shard"))
+    row_hash = F.xxhash64(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
+    rows = docs.select(row_hash.alias("row_hash"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    text = F.when(F.col("whole"), F.col("doc.text")).otherwise(_cut(F.col("doc.text"), F.col("spans")))
+    return (rows.dropDuplicates(["row_hash"]).join(spans, "row_hash")
+            .select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "output_shard"),
+                    "output_shard"))
 
 
 def _cut(text: Column, spans: Column) -> Column:

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewership.llm.batches import small_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDEST = 256
 NONE = np.iinfo(np.int32).max
@@ -166,6 +168,7 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     empty texts have no ids. The rank file, a few MB, is read by the driver."""
     with open(rank_path, "rb") as f:
         rank_file = docs.sparkSession.sparkContext.broadcast(f.read())
+    small_batches(docs.sparkSession)
     docs = docs.drop("token_ids")
     rest = [c for c in docs.columns if c != "text"]
 

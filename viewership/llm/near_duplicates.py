@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewership.llm.batches import small_batches
 from viewership.llm.components import connected_components
 from viewership.llm.words import mix, range_hashes, SEQUENCE_BASE, word_chunks
 from viewership.session import checkpoint_root
@@ -146,6 +147,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and link nothing. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = docs.mapInArrow(
         _describe(similarity), "doc_id long, n_shingles long, set_hash long, keys binary").checkpoint()

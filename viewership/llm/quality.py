@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewership.llm.batches import small_batches
 from viewership.llm.words import text_column, word_chunks
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -145,6 +146,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str
     `measures` names measures to return for every document as well; they replace
     columns of the same names. A null text is measured as an empty one.
     """
+    small_batches(docs.sparkSession)
     ordered = cascade_order(docs, rules)
     docs = docs.drop("kept", *measures)
     names = docs.columns

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewership.llm.batches import small_batches
 from viewership.llm.perfect_hash import PerfectHash
 from viewership.session import checkpoint_root
 
@@ -125,6 +126,7 @@ def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_documents: in
     one document. kept_text holds the lines that stay, as they were, joined by \\n.
     """
     checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     drops = (shared_lines(docs, min_chars, min_documents).distinct().groupBy("doc_id")
              .agg(F.collect_list("key").alias("drops")).withColumnRenamed("doc_id", "drops_of"))
     kept_type = "n_lines long, n_dropped long, kept_text string"

@@ -69,7 +69,9 @@ class BytePairs:
 
     def __init__(self, rank_file: bytes, split: str = SPLIT):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = np.full(max(self.ranks.values()) + 1, b"", dtype=object)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         self.split = regex.compile(split)
         pairs = {(self.ranks[t[:i]], self.ranks[t[i:]]): rank for t, rank in self.ranks.items()
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
@@ -80,14 +82,15 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         pieces = [self.split.findall(text) for text in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
+        wanted = set().union(*pieces)
+        if len(self.known) > CACHED_PIECES:  # go on with those in use
+            self.known = {p: self.known[p] for p in wanted.intersection(self.known)}
+        new = list(wanted.difference(self.known))
         self.known.update(zip(new, self._encode_pieces([p.encode() for p in new])))
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids].tolist())
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         out: list[bytes] = [b""] * len(pieces)
@@ -111,8 +114,9 @@ class BytePairs:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(ids)), at]
             done = best == NONE
-            for i in np.flatnonzero(done):
-                out[rows[i]] = ids[i, :length[i]].astype("<i4").tobytes()
+            ready, size = ids[done].astype("<i4").tobytes(), 4 * ids.shape[1]
+            for i, (row, n) in enumerate(zip(rows[done].tolist(), length[done].tolist())):
+                out[row] = ready[i * size:i * size + 4 * n]
             rows, length, ids, ranks, at, best = (x[~done] for x in (rows, length, ids, ranks, at, best))
             if not len(ids):
                 break
@@ -187,7 +191,8 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
 
 
 def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
-    """`encoded` (token_ids, any others) with `decoded`, the bytes that the ids stand for."""
+    """`encoded` (token_ids, any others) with `decoded`, the bytes that the ids stand for,
+    null for null."""
     with open(rank_path, "rb") as f:
         rank_file = encoded.sparkSession.sparkContext.broadcast(f.read())
     encoded = encoded.drop("decoded")
@@ -196,7 +201,7 @@ def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _on_worker(rank_file)
         for batch in batches:
-            texts = [pairs.decode(ids.values.to_pylist()) for ids in batch[names.index("token_ids")]]
+            texts = [pairs.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch[names.index("token_ids")]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)

@@ -54,6 +54,7 @@ class RunParameters:
     search_every_minutes: int = 20
     rtmp_app: str = "live"
     sources: tuple = field(default=("hls", "rtmp", "icecast", "youtube"))
+    on_error: str = "skip"  # or "stop": a failed source ends the run
 
 
 DEFAULTS = RunParameters()

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewership import config
 from viewership.functions import valid_load
 
 HLS = "hls"
@@ -129,6 +130,37 @@ def playlist_requests(requests: DataFrame) -> DataFrame:
         "request_id", "ts", "edge", "ip", "path")
 
 
+def edge_log_viewers(requests: DataFrame) -> DataFrame:
+    """Distinct addresses per minute and stream from edge access logs, over
+    all edges together. The stream is the first folder below ``/hls/``, as
+    written; over-long streams and addresses are ignored, as in the load log.
+
+    Output: ``ts, source, stream, method, viewers``.
+    """
+    rows = playlist_requests(requests).select(
+        F.date_trunc("minute", "ts").alias("ts"), F.split_part("path", F.lit("/"), F.lit(3)).alias("stream"), "ip")
+    rows = rows.where((F.char_length("stream") <= config.LOAD_STREAM_MAX) & (F.char_length("ip") <= config.LOAD_IP_MAX))
+    return rows.groupBy("ts", "stream").agg(F.count_distinct("ip").alias("viewers")).select(
+        "ts", F.lit(HLS).alias("source"), "stream", F.lit("ip").alias("method"), "viewers")
+
+
+def sessions(loads: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
+    """Viewing sessions of each cookie: loads at most ``gap`` apart, whatever
+    their address and stream. Repeated rows count once.
+
+    Output: ``uid, started, ended, loads, streams``.
+    """
+    in_time = Window.partitionBy("uid").orderBy("ts")
+    rows = valid_loads(loads).select("ts", "ip", "uid", "stream").distinct()
+    rows = rows.withColumn("previous", F.lag("ts").over(in_time))
+    starts = F.when(F.col("ts") <= F.col("previous") + F.lit(gap), 0).otherwise(1)
+    # Rows of one instant share a session, whichever of them comes first.
+    rows = rows.withColumn("session", F.sum(starts).over(in_time))
+    return rows.groupBy("uid", "session").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("loads"),
+        F.count_distinct("stream").alias("streams")).drop("session")
+
+
 def approx_bucket_sketches(loads: DataFrame, unit: str = "minute", lg_k: int = 14) -> DataFrame:
     """Mergeable HyperLogLog sketches per bucket, stream and method.
 

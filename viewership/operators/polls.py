@@ -9,7 +9,7 @@ run ticks at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewership import config
@@ -128,6 +128,43 @@ def _failure_rank(answers: DataFrame) -> DataFrame:
     return rtmp.unionByName(ice)
 
 
+def _reason(rank: Column) -> Column:
+    """The name of a failure rank, NULL for none."""
+    return F.when(rank.isNotNull(), F.element_at(F.array(*[F.lit(r) for r in REASONS]), rank))
+
+
+def request_failures(active: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each expected RTMP and Icecast request with the rank of its failure:
+    1 unanswered, others as for answers, NULL when fine.
+
+    Output: ``tick, source, kind, endpoint, rank``.
+    """
+    wanted = active.where(F.col("kind").isin(config.RTMP_KIND, config.ICECAST_KIND))
+    ranked = _failure_rank(answers).withColumn("answered", F.lit(True))
+    return wanted.join(ranked, ["tick", "kind", "endpoint"], "left").select(
+        "tick", "source", "kind", "endpoint",
+        F.when(F.col("answered").isNull(), F.lit(1)).otherwise(F.col("rank")).alias("rank"))
+
+
+def outages(failures: DataFrame) -> DataFrame:
+    """Unbroken runs of failed requests of each endpoint, over the ticks that
+    expect it. ``recovered`` tells whether a good answer followed.
+
+    Output: ``source, kind, endpoint, first_tick, last_tick, ticks, reason,
+    recovered``.
+    """
+    key = ["source", "kind", "endpoint"]
+    good = F.when(F.col("rank").isNull(), 1).otherwise(0)
+    # Failures with the same number of good answers before them are one outage.
+    rows = failures.select(
+        *key, "tick", "rank", F.sum(good).over(Window.partitionBy(*key).orderBy("tick")).alias("before"),
+        F.sum(good).over(Window.partitionBy(*key)).alias("all"))
+    return rows.where(F.col("rank").isNotNull()).groupBy(*key, "before", "all").agg(
+        F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"), F.count("*").alias("ticks"),
+        _reason(F.min_by("rank", "tick")).alias("reason")).select(
+        *key, "first_tick", "last_tick", "ticks", "reason", (F.col("all") > F.col("before")).alias("recovered"))
+
+
 def poll_health(runs: DataFrame, active: DataFrame, answers: DataFrame) -> DataFrame:
     """For every distinct run tick and polled source (rtmp, icecast): ``ok``
     when every expected request has a good answer; nothing expected is ok.
@@ -135,17 +172,11 @@ def poll_health(runs: DataFrame, active: DataFrame, answers: DataFrame) -> DataF
     ``reason`` is the first of missing, status, document, count that occurs.
     Output: ``tick, source, ok, reason``.
     """
-    wanted = active.where(F.col("kind").isin(config.RTMP_KIND, config.ICECAST_KIND))
-    ranked = _failure_rank(answers).withColumn("answered", F.lit(True))
-    per_request = wanted.join(ranked, ["tick", "kind", "endpoint"], "left").select(
-        "tick", "source",
-        F.when(F.col("answered").isNull(), F.lit(1)).otherwise(F.col("rank")).alias("rank"))
-    worst = per_request.groupBy("tick", "source").agg(F.min("rank").alias("rank"))
+    worst = request_failures(active, answers).groupBy("tick", "source").agg(F.min("rank").alias("rank"))
     base = run_ticks(runs).select("tick", F.explode(F.array(*[F.lit(s) for s in POLLED])).alias("source"))
-    labels = F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.col("rank"))
     return base.join(worst, ["tick", "source"], "left").select(
         "tick", "source", F.col("rank").isNull().alias("ok"),
-        F.when(F.col("rank").isNotNull(), labels).alias("reason"))
+        _reason(F.col("rank")).alias("reason"))
 
 
 def healthy_ticks(health: DataFrame, source: str) -> DataFrame:
@@ -160,11 +191,16 @@ def rtmp_edge_viewers(decoded: DataFrame, active: DataFrame, health: DataFrame,
     ``nclients - 1`` and values below one are dropped before summing.
     Output: ``tick, edge, stream, viewers``.
     """
-    edges = active.where(F.col("kind") == config.RTMP_KIND).select(
-        "tick", F.col("endpoint").alias("edge"))
+    return _edge_counts(decoded.join(healthy_ticks(health, "rtmp"), "tick", "left_semi"), _edges(active), app)
+
+
+def _edges(active: DataFrame) -> DataFrame:
+    return active.where(F.col("kind") == config.RTMP_KIND).select("tick", F.col("endpoint").alias("edge"))
+
+
+def _edge_counts(decoded: DataFrame, edges: DataFrame, app: str) -> DataFrame:
     rows = (decoded.where(F.col("app") == app)
             .join(edges, ["tick", "edge"], "left_semi")
-            .join(healthy_ticks(health, "rtmp"), "tick", "left_semi")
             .select("tick", "edge", "stream", (F.col("nclients") - 1).alias("v"))
             .where(F.col("v") >= 1))
     return rows.groupBy("tick", "edge", "stream").agg(F.sum("v").alias("viewers"))
@@ -192,14 +228,17 @@ def icecast_listeners(answers: DataFrame, active: DataFrame, health: DataFrame)
         "tick", F.lit("icecast").alias("source"), F.col("mount").alias("stream"), "viewers")
 
 
-def edge_shares(edge_viewers: DataFrame) -> DataFrame:
-    """Each edge's share of a stream's RTMP viewers at a tick; an edge whose
-    share drops to nothing while the others hold points at an edge that
-    stopped reporting. The window holds the few edges of one tick and stream.
+def edge_shares(decoded: DataFrame, active: DataFrame, app: str = "live") -> DataFrame:
+    """Each expected edge's share of every stream's RTMP viewers at a tick. An
+    edge that is silent or lacks the stream has a share of 0 while others
+    report, whatever the health of the poll; with no viewers at all at a tick,
+    its edges have a row without a stream.
 
     Output: ``tick, edge, stream, viewers, share``.
     """
-    from pyspark.sql import Window
-    total = F.sum("viewers").over(Window.partitionBy("tick", "stream"))
-    return edge_viewers.select("tick", "edge", "stream", "viewers",
-                               F.round(F.col("viewers") / total, 4).alias("share"))
+    edges = _edges(active)
+    counts = _edge_counts(decoded, edges, app)
+    totals = counts.groupBy("tick", "stream").agg(F.sum("viewers").alias("total"))
+    return edges.join(totals, "tick", "left").join(counts, ["tick", "edge", "stream"], "left").select(
+        "tick", "edge", "stream", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+        F.round(F.coalesce("viewers", F.lit(0)) / F.col("total"), 4).alias("share"))

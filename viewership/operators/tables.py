@@ -8,7 +8,7 @@ method)``, snapshot keys ``(source, stream, method)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewership import config
@@ -41,6 +41,17 @@ def upsert_history(history: DataFrame, updates: DataFrame, how: str = "replace")
     return kept.unionByName(merged.select(*HISTORY_COLS))
 
 
+def countable() -> Column:
+    """History rows with a count and known labels."""
+    return F.col("viewers").isNotNull() & F.coalesce(
+        F.col("source").isin(*config.SOURCES) & F.col("method").isin(*config.METHODS), F.lit(False))
+
+
+def compact_history(history: DataFrame) -> DataFrame:
+    """One row per key with the largest stored count, over countable rows."""
+    return history.where(countable()).groupBy(*HISTORY_KEY).agg(F.max("viewers").alias("viewers"))
+
+
 def key_conflicts(history: DataFrame, updates: DataFrame) -> DataFrame:
     """New counts whose key is already stored, with what is stored there.
 

@@ -186,6 +186,40 @@ def method_divergence_job(spark: SparkSession, root: str) -> DataFrame:
     return hls.method_divergence(hls.bucket_viewers(tables.loads(spark, root), "minute"))
 
 
+# Distinct addresses per minute and stream among the playlist requests of edge logs.
+EDGE_LOG_VIEWERS_TZ = """
+SELECT date_trunc('minute', ts) AS ts, 'hls' AS source, split_part(path, '/', 3) AS stream,
+       'ip' AS method, count(DISTINCT ip) AS viewers
+FROM edge_requests
+WHERE split_part(path, '?', 1) LIKE '/hls/%/%.m3u8' AND length(split_part(path, '/', 3)) <= 10 AND length(ip) <= 45
+GROUP BY ALL
+"""
+
+# Sessions of each cookie: loads at most 60 seconds apart.
+SESSIONS_TZ = f"""
+WITH l AS (SELECT DISTINCT ts, ip, uid, stream FROM playlist_loads WHERE {_VALID}),
+t AS (SELECT DISTINCT uid, ts FROM l),
+s AS (SELECT uid, ts AS started, lead(ts) OVER (PARTITION BY uid ORDER BY ts) AS following FROM (
+  SELECT uid, ts, lag(ts) OVER (PARTITION BY uid ORDER BY ts) AS previous FROM t)
+  WHERE previous IS NULL OR ts > previous + INTERVAL 60 SECOND)
+SELECT s.uid, s.started, max(l.ts) AS ended, count(*) AS loads, count(DISTINCT l.stream) AS streams
+FROM s JOIN l ON l.uid = s.uid AND l.ts >= s.started AND (s.following IS NULL OR l.ts < s.following)
+GROUP BY s.uid, s.started
+"""
+
+
+def edge_log_viewers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Viewers by address from raw edge logs, where no tracker keeps a load log."""
+    prepare(spark)
+    return hls.edge_log_viewers(tables.edge_requests(spark, root))
+
+
+def sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each viewer came, how long they stayed, whether they changed streams."""
+    prepare(spark)
+    return hls.sessions(tables.loads(spark, root))
+
+
 # Oracle statements as published: timestamps as naive UTC values.
 MINUTE_VIEWERS_SQL = naive_utc(MINUTE_VIEWERS_TZ, 'ts')
 HOURLY_VIEWERS_SQL = naive_utc(HOURLY_VIEWERS_TZ, 'ts')
@@ -196,4 +230,6 @@ RETENTION_SQL = naive_utc(RETENTION_TZ, 'ts')
 PLAYLIST_REQUESTS_SQL = naive_utc(PLAYLIST_REQUESTS_TZ, 'ts')
 CURRENT_SQL = CURRENT_TZ
 LATEST_REPLACE_SQL = naive_utc(LATEST_REPLACE_TZ, 'ts')
+EDGE_LOG_VIEWERS_SQL = naive_utc(EDGE_LOG_VIEWERS_TZ, 'ts')
+SESSIONS_SQL = naive_utc(SESSIONS_TZ, 'started', 'ended')
 METHOD_DIVERGENCE_SQL = naive_utc(METHOD_DIVERGENCE_TZ, 'ts')

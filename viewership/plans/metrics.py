@@ -64,8 +64,12 @@ class RunInputs(VideoInputs):
     def tick_metrics(self) -> DataFrame:
         """The zero-filled metric set of the run. Output: ``source, stream,
         viewers``."""
-        observed = (self.hls_step().unionByName(self.rtmp_step()).unionByName(self.icecast_step())
-                    .unionByName(self.youtube_total())).withColumn("tick", F.lit(self.params.tick).cast("timestamp"))
+        steps = {"hls": self.hls_step, "rtmp": self.rtmp_step, "icecast": self.icecast_step, "youtube": self.youtube_total}
+        observed = self.spark.createDataFrame([], "source string, stream string, viewers bigint")
+        for source, step in steps.items():
+            if source in self.params.sources:
+                observed = observed.unionByName(step())
+        observed = observed.withColumn("tick", F.lit(self.params.tick).cast("timestamp"))
         ticks = self.runs.where(F.col("tick") == F.lit(self.params.tick)).select("tick")
         return metrics.zero_fill(observed, self.required, ticks).select("source", "stream", "viewers")
 
@@ -74,16 +78,18 @@ class RunInputs(VideoInputs):
         """Zero-filled metric sets of every run tick. Output: ``tick,
         source, stream, viewers``."""
         p = self.params
-        hls_rows = hls.trailing_backfill(self.loads, self.runs, p.trailing).where(
-            F.col("method") == p.method).select("tick", "source", "stream", "viewers")
+        hls_rows = self.enabled("hls", lambda: hls.trailing_backfill(self.loads, self.runs, p.trailing).where(
+            F.col("method") == p.method).select("tick", "source", "stream", "viewers"))
+        observed = (hls_rows.unionByName(self.rtmp_viewers(p.rtmp_app)).unionByName(self.icecast_listeners())
+                    .unionByName(self.enabled("youtube", self.video_totals)))
+        return metrics.zero_fill(observed, self.required, self.runs)
+
+    def video_totals(self) -> DataFrame:
+        """The total of every run whose video step succeeded."""
         records = self.records()
         ok = youtube.refresh_health(records).where(F.col("ok")).select("tick")
         vids = youtube.refresh_counts(records)
-        yt = youtube.total_per_tick(vids, ok.join(self.runs, "tick", "left_semi").select(
-            "tick")).select("tick", "source", "stream", "viewers")
-        observed = (hls_rows.unionByName(self.rtmp_viewers(p.rtmp_app))
-                    .unionByName(self.icecast_listeners()).unionByName(yt))
-        return metrics.zero_fill(observed, self.required, self.runs)
+        return youtube.total_per_tick(vids, ok.join(self.runs, "tick", "left_semi").select("tick"))
 
     def failed_sources(self) -> DataFrame:
         polled = self.health().where(~F.col("ok")).select("tick", "source")
@@ -134,6 +140,13 @@ def metrics_backfill_job(spark: SparkSession, root: str, params: RunParameters =
     return RunInputs(spark, root, params).all_metrics()
 
 
+def source_choice_job(spark: SparkSession, root: str,
+                      params: RunParameters = RunParameters(sources=("hls", "icecast", "youtube"))) -> DataFrame:
+    """Metric sets of every run where RTMP is switched off: it reports zeros, and
+    only stored history can tell that a stream has started."""
+    return RunInputs(spark, root, params).all_metrics()
+
+
 def zero_or_failed_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Every reported metric labelled observed, empty or failed."""
     r = RunInputs(spark, root, params)

@@ -152,7 +152,14 @@ def rtmp_viewers_job(spark: SparkSession, root: str,
 def rtmp_edge_share_job(spark: SparkSession, root: str,
                         params: RunParameters = DEFAULTS) -> DataFrame:
     """Each edge's share of every stream's RTMP viewers, per run."""
-    return polls.edge_shares(PollInputs(spark, root).rtmp_edge_viewers(params.rtmp_app))
+    p = PollInputs(spark, root)
+    return polls.edge_shares(documents.decode_rtmp(p.answers), p.active, params.rtmp_app)
+
+
+def endpoint_outages_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each polled edge or Icecast server gave no usable answers, and why."""
+    p = PollInputs(spark, root)
+    return polls.outages(polls.request_failures(p.active, p.answers))
 
 
 def icecast_decode_job(spark: SparkSession, root: str) -> DataFrame:

@@ -79,6 +79,10 @@ def fresh_store(spark: SparkSession, root: str, name: str) -> TableStore:
     return store
 
 
+class SourceFailed(RuntimeError):
+    """A source gave no usable answers and the run is to stop then."""
+
+
 class Run:
     """One per-minute run at ``params.tick`` against a store."""
 
@@ -112,6 +116,8 @@ class Run:
             new = ops.polled_rows(rows).join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")
             self.store.append("history", new)
             self.store.replace_partition("latest", {"source": source}, ops.snapshot_rows(rows))
+        elif self.params.on_error == "stop":
+            raise SourceFailed(source)
         return rows.select("source", "stream", "viewers")
 
     def _healthy(self, r: RunInputs, source: str) -> bool:
@@ -144,17 +150,21 @@ class Run:
         return counts.select(F.col("stream").alias("video"), "viewers"), total
 
     def all_steps(self) -> DataFrame:
-        """HLS, RTMP, Icecast and video steps in order, then the zero-filled
-        metric set, whose lines are published. Output: ``tick, source,
-        stream, viewers``."""
-        observed = self.hls()
-        observed = materialize(observed).unionByName(self.rtmp()).unionByName(self.icecast())
-        _, total = self.youtube()
-        observed = observed.unionByName(total).withColumn("tick", F.lit(self.params.tick).cast("timestamp"))
+        """The steps of the enabled sources in order, HLS, RTMP, Icecast and video,
+        then the zero-filled metric set, whose lines are published. A run that a
+        failed source stops publishes nothing; what earlier steps stored stays.
+        Output: ``tick, source, stream, viewers``."""
+        steps = {"hls": lambda: materialize(self.hls()), "rtmp": self.rtmp, "icecast": self.icecast,
+                 "youtube": lambda: self.youtube()[1]}
+        observed = self.spark.createDataFrame([], "source string, stream string, viewers bigint")
+        for source, step in steps.items():
+            if source in self.params.sources:
+                observed = observed.unionByName(step())
+        observed = observed.withColumn("tick", F.lit(self.params.tick).cast("timestamp"))
         runs = tables.runs(self.spark, self.root)
         ticks = runs.where(F.col("tick") == F.lit(self.params.tick)).select("tick")
         result = materialize(metrics.zero_fill(observed, tables.required(self.spark, self.root), ticks))
-        self.store.replace_partitions("lines", metrics.lines(result, metrics.run_hosts(runs)))
+        publish_lines(self.store, metrics.lines(result, metrics.run_hosts(runs)))
         return result
 
 
@@ -244,6 +254,18 @@ def upsert_replace_store_job(spark: SparkSession, root: str) -> DataFrame:
     return store.read("history")
 
 
+def history_compact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the history anew, in time order and with one row per key. Rows without
+    a count or with unknown labels go to the `rejected` table beside it. The stored
+    history stays until both are complete, so a stopped run can be repeated."""
+    prepare(spark)
+    history = tables.history(spark, root)
+    store = TableStore(spark, new_run_dir(spark, "history-compact"))
+    store.write("rejected", history.where(~ops.countable()))
+    store.write("history", ops.compact_history(history))
+    return store.read("history")
+
+
 def history_append_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """Appends every run's polled counts to a stored history, skipping
     stored keys; returns the stored history."""
@@ -323,8 +345,12 @@ def icecast_tick_store_job(spark: SparkSession, root: str, params: RunParameters
 
 
 def youtube_tick_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """One run's video step with its history append and snapshot update."""
-    counts, _ = Run(spark, root, fresh_store(spark, root, "youtube-tick"), params).youtube()
+    """One run's video step with its history append and snapshot update. A step
+    that succeeds reports its total."""
+    run = Run(spark, root, fresh_store(spark, root, "youtube-tick"), params)
+    counts, total = run.youtube()
+    publish_lines(run.store, metrics.lines(total.withColumn("tick", F.lit(params.tick).cast("timestamp")),
+                                           metrics.run_hosts(tables.runs(spark, root))))
     return counts
 
 
@@ -335,8 +361,12 @@ def tick_run_job(spark: SparkSession, root: str, params: RunParameters = DEFAULT
 
 
 def publish_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Writes each tick's lines as its own partition; a rerun replaces them."""
+    """Writes each tick's lines as its own partition, and as one text file below
+    `sender` for the monitoring sender to read; a rerun replaces them."""
+    lines = materialize(lines)
     store.replace_partitions("lines", lines)
+    (lines.select("value", F.date_format("tick", "yyyy-MM-dd-HH-mm").alias("minute")).repartition("minute")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("minute").text(store.path("sender")))
     return store.read("lines")
 
 

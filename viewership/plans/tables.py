@@ -37,6 +37,14 @@ WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ts = h.ts AND n.source = h.source
 UNION ALL SELECT ts, source, stream, method, viewers FROM n
 """
 
+# One row per key of the history rows with a count and known labels.
+COMPACT_TZ = """
+SELECT ts, source, stream, method, max(viewers) AS viewers FROM count_history
+WHERE viewers IS NOT NULL AND source IN ('icecast', 'rtmp', 'youtube', 'hls')
+  AND method IN ('ip', 'uid', 'ip+uid', 'live')
+GROUP BY ts, source, stream, method
+"""
+
 # Minute counts whose key is already stored, with the stored rows they meet.
 KEY_CONFLICTS_TZ = f"""
 WITH n AS ({MINUTE_VIEWERS_TZ})
@@ -183,5 +191,6 @@ def latest_rebuild_job(spark: SparkSession, root: str, params: RunParameters = D
 # Oracle statements as published: timestamps as naive UTC values.
 UPSERT_MAX_SQL = naive_utc(UPSERT_MAX_TZ, 'ts')
 UPSERT_REPLACE_SQL = naive_utc(UPSERT_REPLACE_TZ, 'ts')
+COMPACT_SQL = naive_utc(COMPACT_TZ, 'ts')
 KEY_CONFLICTS_SQL = naive_utc(KEY_CONFLICTS_TZ, 'ts')
 CONTRACT_VIOLATIONS_SQL = CONTRACT_VIOLATIONS_TZ

@@ -3,6 +3,8 @@ and the run-to-run refresh of tracked videos."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,19 @@ class VideoInputs(PollInputs):
         self.params = params
         self.history = tables.history(spark, root)
 
+    def enabled(self, source: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """The counts of a source, or none where it is switched off; its
+        answers are then never read."""
+        if source in self.params.sources:
+            return rows()
+        return self.spark.createDataFrame([], "tick timestamp, source string, stream string, viewers bigint")
+
+    def rtmp_viewers(self, app: str = "live") -> DataFrame:
+        return self.enabled("rtmp", lambda: super(VideoInputs, self).rtmp_viewers(app))
+
+    def icecast_listeners(self) -> DataFrame:
+        return self.enabled("icecast", super().icecast_listeners)
+
     def onset(self) -> DataFrame:
         p = self.params
         return youtube.stream_onset(self.history, self.rtmp_viewers(p.rtmp_app), self.runs,

@@ -35,6 +35,7 @@ LAYOUT = {
     "quarantine": (QUARANTINE, {"rule": lambda: F.col("rule")}),
     "history": (schemas.HISTORY, {"source": lambda: F.col("source"),
                                   "day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
+    "rejected": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
     "latest": (schemas.LATEST, {"source": lambda: F.col("source")}),
     "answers": (ANSWERS, {"source": lambda: F.col("source"),
                           "day": lambda: F.date_format("tick", "yyyy-MM-dd")}),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from viewership.llm.batches import small_batches
 from viewership.llm.files import write_file
 from viewership.session import checkpoint_root
 
@@ -111,6 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Writes the ids of `docs` (doc_id, text) to files in `folder`, in ascending order of
     doc_id, nulls first. Returns the list of files: part, name, n_ids. Null texts are empty
     ones, with the end id alone."""
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -119,7 +121,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         encoder, doc_ids, ids = _on_worker(tokenizer.value), [], []
         for batch in batches:
             doc_ids.append(np.asarray(pc.fill_null(batch["doc_id"], NO_ID)))
-            ids += encoder.encode([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], end_id)
+            for at in range(0, len(batch), 256):  # split words take many times the room of their text
+                texts = batch["text"].slice(at, 256).cast(pa.binary()).to_pylist()
+                ids += encoder.encode([t or b"" for t in texts], end_id)
         if ids:
             task = TaskContext.get()
             name = f"part-{task.partitionId():06d}.ids"

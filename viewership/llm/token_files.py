@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from viewership.llm.batches import small_batches
-from viewership.llm.files import write_file
+from viewership.llm.files import open_folder, write_file
 from viewership.session import checkpoint_root
 
 NO_ID = -(1 << 63)
@@ -142,25 +142,25 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     and token_ids (binary, 32 bits each, little-endian). `files` has a row for each file."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("name", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
-    contents = (files.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*.ids").load(folder)
-                .select(F.element_at(F.split("path", "/"), -1).alias("name"), "content"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = open_folder(folder)
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                doc_ids, lengths, ids = read_token_file(content.as_py())
+            for name, offset in zip(batch["name"].to_pylist(), batch["offset"].to_pylist()):
+                with system.open_input_stream(f"{path}/{name}") as f:
+                    doc_ids, lengths, ids = read_token_file(f.read())
                 ends = np.cumsum(lengths)
                 for at in range(0, len(doc_ids), 1000):
                     some = slice(at, at + 1000)
                     own = [ids[e - n:e].tobytes() for e, n in zip(ends[some], lengths[some])]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name.as_py()] * len(own)), pa.array(doc_ids[some], mask=doc_ids[some] == NO_ID),
-                         pa.array(ends[some] - lengths[some]), pa.array(lengths[some]), pa.array(own, pa.binary())],
-                        ["name", "doc_id", "start", "n_tokens", "token_ids"])
+                        [pa.array(doc_ids[some], mask=doc_ids[some] == NO_ID), pa.array(offset + ends[some] - lengths[some]),
+                         pa.array(lengths[some]), pa.array(own, pa.binary())],
+                        ["doc_id", "start", "n_tokens", "token_ids"])
 
-    documents = contents.mapInArrow(read, "name string, doc_id long, start long, n_tokens long, token_ids binary")
-    return documents.join(offsets, "name").select(
-        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
+    # Each task opens its own files, so only their names are shuffled.
+    return offsets.repartition(max(1, files.count())).mapInArrow(
+        read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,11 @@
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import Row
 
 from tests import brute
-from tests.conftest import data_root, duck, norm
+from tests.conftest import data_root, duck, norm, rows_of_spark
 from viewership import schemas
 from viewership.operators import metrics as ops
 from viewership.plans import metrics
@@ -81,3 +82,16 @@ def test_tick_metrics_consistent_with_steps(spark, small_root):
     lines = [x.value for x in metrics.metric_lines_job(spark, small_root).collect()]
     assert len(lines) == len(got)
     assert all(v.startswith('"') and "trapper.streams.viewers[" in v for v in lines)
+
+
+def test_dry_run_writes_no_file(spark, small_root):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def files():
+        return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+    before = files()
+    found = rows_of_spark(metrics.dry_run_job(spark, small_root))
+    assert files() == before
+    assert found == rows_of_spark(metrics.zero_fill_job(spark, small_root))
+    assert files() != before

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,8 +125,11 @@ def zero_fill_job(spark: SparkSession, root: str, params: RunParameters = DEFAUL
 
 
 def dry_run_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """The run's would-be metric set; nothing is written."""
-    return zero_fill_job(spark, root, params)
+    """The run's would-be metric set. Nothing is written: results that several steps
+    read, a few rows each, are kept in memory."""
+    r = RunInputs(spark, root, params, one_run_span(params))
+    r.keep = lambda df: df.persist(StorageLevel.MEMORY_ONLY)
+    return r.tick_metrics()
 
 
 def metric_lines_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:

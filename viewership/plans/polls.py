@@ -77,6 +77,7 @@ class PollInputs:
         self.answers = polls.settle_answers(self.responses)
         self.active = polls.active_targets(tables.poll_targets(spark, root), self.runs)
         self._health = None
+        self.keep = materialize  # how results that several branches read are kept
 
     def _limit(self, df: DataFrame) -> DataFrame:
         if self.span is None:
@@ -89,7 +90,7 @@ class PollInputs:
         checkpointed: it is one row per tick and source, and every count
         below depends on it."""
         if self._health is None:
-            self._health = materialize(polls.poll_health(self.runs, self.active, self.answers))
+            self._health = self.keep(polls.poll_health(self.runs, self.active, self.answers))
         return self._health
 
     def rtmp_edge_viewers(self, app: str = "live") -> DataFrame:

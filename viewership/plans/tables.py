@@ -10,7 +10,6 @@ from viewership.config import DEFAULTS, RunParameters
 from viewership.plans.sqltext import naive_utc
 from viewership.operators import hls, tables as ops, youtube
 from viewership.plans.hls import MINUTE_VIEWERS_TZ
-from viewership.plans.polls import materialize
 from viewership.plans.youtube import VideoInputs, one_run_span
 from viewership.session import prepare
 from viewership.sources import tables
@@ -148,7 +147,7 @@ def video_step(v: VideoInputs, latest: DataFrame) -> DataFrame:
     facts = v.facts().where(F.col("tick") == F.lit(tick))
     initial = latest.where(F.col("source") == "youtube").select(
         F.col("stream").alias("video"), F.col("ts").alias("stamp"), "viewers")
-    return materialize(youtube.refresh(facts, initial, v.params.max_age))
+    return v.keep(youtube.refresh(facts, initial, v.params.max_age))
 
 
 def latest_replace_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:

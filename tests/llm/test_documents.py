@@ -154,6 +154,23 @@ def test_pseudonyms_keep_formats(spark):
     assert found[1:3] == [None, "clean text"] and found[4] == ""
 
 
+def test_pseudonyms_of_neighbouring_numbers(spark):
+    # Invented numbers; both card numbers have valid check digits.
+    cards = ["4080250821787625", "4080 2508 2178 7625", "4080-2508-2178-7625", "40802508 21787625", "378282246310005", "3782 822463 10005"]
+    others = ["10.20.30.40", "100.20.30.40", "714-555-9345", "2024-02-29", "a.b@c.example.com"]
+    plain = ["123", "12/27", "12", "7", "1999"]
+    pairs = [(a, b) for a in cards for b in cards + others + plain] + [(a, b) for a in others for b in others + plain]
+    pairs += [(b, a) for a, b in pairs]
+    mails = ["4080250821787625@c.example.com", "x-4080250821787625.y@c.example.com", "x@4080250821787625.example.com"]
+    texts = cards + others + plain + mails + [f"{a} {b}" for a, b in pairs]
+    table = spark.createDataFrame(list(enumerate(texts)), "i long, text string").repartition(4)
+    found = {texts[r.i]: r.text for r in pseudonyms.pseudonymise(table, "key").collect()}
+    assert all(found[x] != x for x in cards + others) and all(found[x] == x for x in plain)
+    assert all(re.fullmatch("user-[0-9a-f]{12}@example.invalid", found[x]) for x in mails)
+    wrong = [(a, b, found[f"{a} {b}"]) for a, b in pairs if found[f"{a} {b}"] != f"{found[a]} {found[b]}"]
+    assert not wrong
+
+
 def test_date_pseudonyms_are_one_to_one(spark):
     days = spark.range(3000).select(F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymise(days, "key").select("text").distinct().count() == 3000

@@ -22,9 +22,18 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
 DATE = r"(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![\w]|[/-][0-9])"
-CARD = r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w)"
-PHONE = r"(?<![\w.+])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?!\w)|(?<!\w)\+[0-9]{8,14}(?!\w)"
-FORMATS = "|".join((MAIL, SECRET, ADDRESS, DATE, CARD, PHONE))
+HYPHENED = r"[0-9]{2,4}-[0-9]{3,4}-[0-9]{3,4}(?!-?\w)"
+APART = rf"(?!{ADDRESS}|{DATE}|(?<= ){HYPHENED})"  # a number doesn't go on where another value starts
+CARD = rf"(?<![\w.])(?!{HYPHENED})[0-9](?:[0-9]|[ -]{APART}[0-9]){{12,18}}(?!\w)"
+PHONE = (rf"(?<![\w.+])(?:\+[0-9]{{1,3}}[ .-]?)?\(?[0-9]{{2,4}}\)?[ .-]{APART}[0-9]{{3,4}}[ .-]{APART}[0-9]{{3,4}}(?!\w)"
+         r"|(?<!\w)\+[0-9]{8,14}(?!\w)")
+# From each place where a card number can start, as many groups of digits as it can have, with one
+# separator between them. A blank doesn't join digits to what a hyphen has joined already.
+GROUPS = (r"(?<![\w.])(?=(?:[ -]?[0-9]){13})(?=([0-9]{4,19}(?:((?<![0-9]-[0-9]{4,19}) |-)[0-9]{4,15}"
+          r"(?:\2[0-9]{4,15}){0,2}(?:\2[0-9]{3,15})?)?)(?!\w))")
+MARK = "\ufdd0"  # stands around card numbers while a text is searched; Unicode keeps it for internal use
+MARKED = f"{MARK}[0-9][0-9 -]{{11,22}}[0-9]{MARK}"
+FORMATS = "|".join((MAIL, SECRET, MARKED, ADDRESS, DATE, CARD, PHONE))
 
 
 def _digest(key: str, *parts: Column | str) -> Column:
@@ -88,6 +97,26 @@ def _card(found: Column, key: str) -> Column:
     return _with(F.regexp_replace(found, "[^0-9]", ""), permuted)
 
 
+def _mark_cards(text: Column) -> Column:
+    """The text with a mark on both sides of each card number. Only the check digit tells
+    which groups of digits belong to the card and which are a number beside it, such as a
+    security code or a year. Of several numbers from one place, the shortest counts."""
+    def valid(groups: Column) -> Column:
+        starts = F.array(*(F.regexp_extract(groups, f"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(13, 20)))
+        return F.filter(starts, lambda x: (x != "") & (_luhn_sum(F.regexp_replace(x, "[^0-9]", ""), 1) % 10 == 0))
+
+    def marked(cards: Column) -> Column:
+        ordered = F.transform(F.array_sort(F.transform(cards, lambda c: F.struct(F.length(c).alias("n"), c.alias("card")))),
+                              lambda x: x["card"])
+        # Digits within a mail address belong to the address.
+        pattern = F.concat(F.lit(r"(?<![\w.])(?=[0-9])(?:"), F.array_join(ordered, "|"),
+                           F.lit(r")(?!\w|[A-Za-z0-9._%+-]*+@[A-Za-z0-9])(?<!@[A-Za-z0-9.-]{13,99})"))
+        return F.when(F.size(cards) > 0, F.regexp_replace(text, pattern, F.lit(f"{MARK}$0{MARK}"))).otherwise(text)
+
+    groups = F.array_distinct(F.regexp_extract_all(text, F.lit(GROUPS), F.lit(1)))
+    return _with(F.array_distinct(F.flatten(F.transform(groups, valid))), marked)
+
+
 def _phone(found: Column, key: str) -> Column:
     """The country code stays; the other digits are permuted."""
     code = F.regexp_extract(found, r"^\+[0-9]{1,3}[ .-]", 0)
@@ -129,6 +158,7 @@ def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (F.when(found.contains("@"), F.concat(F.lit("user-"), F.left(_digest(key, F.lit("mail"), F.lower(found)), F.lit(12)),
                                                  F.lit("@example.invalid")))
+            .when(whole(MARKED), _card(F.regexp_replace(found, MARK, ""), key))
             .when(whole(ADDRESS), _address(found, key))
             .when(whole(DATE), _date(found, key))
             .when(whole(CARD), _card(found, key))
@@ -139,16 +169,17 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` (text, any others) with the personal data in text replaced, and n_found,
     the number of places that look like personal data. Null texts stay null."""
+    def replaced(text: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(FORMATS), F.lit(0))
+        return _with(found, lambda places: F.struct(F.array_join(F.transform(
+            F.arrays_zip(F.split(text, FORMATS, -1).alias("between"), F.transform(places, lambda m: pseudonym(m, key)).alias("name")),
+            lambda x: F.concat(x["between"], F.coalesce(x["name"], F.lit("")))), "").alias("text"),
+            F.size(places).cast("long").alias("n_found")))
+
     text = F.col("text")
-    found = F.regexp_extract_all(text, F.lit(FORMATS), F.lit(0))
-    between = F.split(text, FORMATS, -1)
-    joined = F.array_join(F.transform(
-        F.arrays_zip(between.alias("between"), F.transform(found, lambda m: pseudonym(m, key)).alias("name")),
-        lambda x: F.concat(x["between"], F.coalesce(x["name"], F.lit("")))), "")
-    suspect = text.rlike("[0-9@]|[A-Fa-f]{32}")
-    return docs.withColumns({
-        "text": F.when(suspect, joined).otherwise(text),
-        "n_found": F.when(suspect, F.size(found)).otherwise(0).cast("long")})
+    unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_found"))
+    result = F.when(text.rlike("[0-9@]|[A-Fa-f]{32}"), _with(_mark_cards(text), replaced)).otherwise(unchanged)
+    return docs.withColumn("text", result).withColumns({"text": F.col("text.text"), "n_found": F.col("text.n_found")})
 
 
 def pseudonymous_documents(spark: SparkSession, root: str, key: str = "replace this key") -> DataFrame:

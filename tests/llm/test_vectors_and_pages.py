@@ -31,6 +31,20 @@ def test_neighbours_against_all_pairs(spark):
     assert nearest.nearest(table.where("false"), table).count() == 0
 
 
+def test_neighbours_among_vectors_of_mixed_lengths(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 128)) * np.exp(rng.normal(size=(3000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = nearest.nearest(table, table.where("vec_id % 20 = 0"), bucket_rows=100, part_rows=500).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert group.vec_id.is_unique and len(group) == 20
+        hits += len(set(np.argsort(-scores)[:20]) & set(group.vec_id))
+    assert hits >= 0.95 * 20 * 150
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a.example/\n1", long), (5, None, long), (3, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None),

@@ -7,6 +7,10 @@ estimated success: the smaller the squared distance from the query's projections
 to a bucket, the sooner. What the tables find is merged and ranked by the exact
 inner product.
 
+Buckets follow the angle between vectors. Where lengths differ, a long vector can
+have a large inner product at a wide angle, so the longest vectors share one more
+bucket, which every query visits.
+
 Buckets are dealt to tasks by hash. A bucket of more than `bucket_rows` rows is
 cut into slices that go to different tasks, and all of them are searched.
 """
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 from viewership.session import checkpoint_root
 
 FOUND = "query_id long, vec_id long, score double"
+LONG = -1  # code of the bucket of the longest vectors, in table 0
+LONG_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -55,8 +61,8 @@ class HashTables:
         place = np.array([1 << (7 * i) for i in range(self.directions)], dtype=np.int64)
         return (np.clip(slots, -63, 63).astype(np.int64) + 63) @ place
 
-    def visits(self, slots: np.ndarray) -> np.ndarray:
-        """Buckets that each query visits, best first."""
+    def visits(self, slots: np.ndarray, table: int) -> np.ndarray:
+        """Buckets that each query visits, best first, and in table 0 the longest vectors'."""
         steps = np.array(list(itertools.product((-1, 0, 1), repeat=self.directions)), dtype=np.int8)
         home = np.floor(slots)
         inside = slots - home
@@ -65,7 +71,8 @@ class HashTables:
         for i in range(self.directions):
             cost += away[:, i][:, steps[:, i] + 1]
         best = np.argsort(cost, axis=1, kind="stable")[:, :self.probes]
-        return np.stack([self.codes(h + steps[b]) for h, b in zip(home, best)])
+        found = np.stack([self.codes(h + steps[b]) for h, b in zip(home, best)])
+        return found if table else np.insert(found, 0, LONG, axis=1)
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -97,10 +104,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: HashTa
         for ids, matrix in _by_length(batches):
             for t in range(hashing.tables):
                 codes = hashing.codes(np.floor(hashing.slots(matrix, t)))
-                yield _rows(ids, matrix, table=np.full(len(ids), t, np.int32), code=codes)
-
-    index = distinct.mapInArrow(place, "vec_id long, vector array<double>, table int, code long").checkpoint()
-    parts = max(1, -(-index.count() // (part_rows * hashing.tables)))
+                yield _rows(ids, matrix, table=np.full(len(ids), t, np.int32), code=codes,
+                            length=np.linalg.norm(matrix, axis=1))
+
+    index = distinct.mapInArrow(place, "vec_id long, vector array<double>, table int, code long, length double").checkpoint()
+    sizes = index.groupBy(F.size("vector").alias("size")).agg(
+        F.count("*").alias("rows"), F.max("length").alias("longest"),
+        F.percentile_approx("length", [0.5, 1 - LONG_SHARE]).alias("usual")).collect()
+    parts = max(1, -(-sum(r["rows"] for r in sizes) // (part_rows * hashing.tables)))
+    # Lengths within a tenth of the median hardly change the order by angle.
+    limits = {r["size"]: max(1.1 * r["usual"][0], r["usual"][1]) for r in sizes}
+    limits = {r["size"]: limits[r["size"]] for r in sizes if r["longest"] >= limits[r["size"]]}
+    if limits:
+        limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.size("vector")]
+        long = F.coalesce(F.col("length") >= limit, F.lit(False))
+        index = (index.where(~long | (F.col("table") == 0))
+                 .withColumn("code", F.when(long, LONG).otherwise(F.col("code"))))
     # At most one entry for every bucket_rows indexed rows.
     cut = {(r["table"], r["code"]): -(-r["count"] // bucket_rows) for r in
            index.groupBy("table", "code").count().where(F.col("count") > bucket_rows).collect()}
@@ -120,7 +139,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: HashTa
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, matrix in _by_length(batches):
             for t in range(hashing.tables):
-                visits = hashing.visits(hashing.slots(matrix, t))
+                visits = hashing.visits(hashing.slots(matrix, t), t)
                 who, where = [], []
                 for i, codes in enumerate(visits):
                     extra = [(c, s) for c in codes.tolist() for s in range(1, cut.get((t, c), 1))] if cut else []
@@ -178,7 +197,7 @@ def _search(members: pa.Table, asked: pa.Table, k: int, hashing: HashTables) ->
             last = np.append(first[1:], len(ids))
             for query_ids, wanted in queries:
                 if wanted.shape[1] == size:
-                    out.append(_best(query_ids, wanted, hashing.visits(hashing.slots(wanted, table)),
+                    out.append(_best(query_ids, wanted, hashing.visits(hashing.slots(wanted, table), table),
                                      ids, matrix, buckets, first, last, k))
     q, v, s = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
     return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()),

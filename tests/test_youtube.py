@@ -1,7 +1,10 @@
+from datetime import datetime, timedelta
+
 import pytest
 
 from tests import brute
 from tests.conftest import assert_same, data_root
+from viewership.operators import youtube as steps
 from viewership.plans import youtube
 
 
@@ -54,3 +57,22 @@ def test_health_matches_brute_force(spark, root, replay):
     want = {t: (rec["ok"], rec["reason"]) for t, rec in result.items()}
     got = {r.tick: (r.ok, r.reason) for r in youtube.video_health_job(spark, root).collect()}
     assert got == want
+
+
+def test_failing_searches_leave_small_groups(spark):
+    # Made-up ticks: every search fails; the snapshot's video is answered until 03:30.
+    first, age = datetime(2024, 5, 1, 0, 30), timedelta(minutes=10)
+    ticks = [first + timedelta(minutes=i) for i in range(2000)]
+    facts = spark.createDataFrame(
+        [(t, False, False, None, False, [], [("v", True, 5)] if i <= 180 else None) for i, t in enumerate(ticks)],
+        "tick timestamp, scheduled boolean, forced boolean, onset boolean, search_ok boolean, search_ids array<string>, "
+        "videos array<struct<video:string,valid:boolean,viewers:bigint>>")
+    initial = spark.createDataFrame([("v", first - timedelta(minutes=1), 4)], "video string, stamp timestamp, viewers bigint")
+    sizes = [r["count"] for r in steps._segments(facts, age, initial).groupBy("segment").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 240
+    assert [r.tick for r in steps.refresh_counts(steps.refresh(facts, initial, age)).orderBy("tick").collect()] == ticks[:181]
+    # A snapshot stamped 01:55 is in use until 02:05, also past the full hour.
+    late = spark.createDataFrame([("v", first + timedelta(minutes=85), 4)], initial.schema)
+    silent = facts.selectExpr("* except (videos)", "if(false, videos, null) as videos")
+    found = steps.refresh_selection(steps.refresh(silent, late, age)).orderBy("tick").collect()
+    assert [r.tick for r in found] == ticks[:95]

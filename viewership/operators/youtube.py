@@ -11,7 +11,9 @@ The cache makes runs depend on earlier runs. The dependency is cut at every
 selects exactly the search result, whatever came before. Ticks are split
 into segments that start at an anchor, and each segment is replayed in its
 own group with ``applyInPandas``; a group holds only the few ticks between
-two anchors, so the replay is spread over the cluster.
+two anchors, so the replay is spread over the cluster. While searches keep
+failing there are no anchors; then a segment also starts with an hour whose
+first tick can have nothing cached.
 """
 
 from __future__ import annotations
@@ -147,27 +149,39 @@ def _anchors(facts: DataFrame) -> DataFrame:
     return facts.withColumn("anchor", anchor)
 
 
-def _segments(facts: DataFrame) -> DataFrame:
-    """Segment id of each tick: the latest anchor at or before it; ticks
-    before the first anchor get the epoch.
+def _segments(facts: DataFrame, max_age: timedelta, initial: DataFrame | None = None) -> DataFrame:
+    """Segment id of each tick: the latest start at or before it; ticks
+    before the first start get the epoch. Starts are anchors and the first
+    ticks of an hour before which, for ``max_age``, no video had viewers and
+    the ``initial`` snapshot had no stamp.
 
     A running maximum within each day, carried across days through a
     one-row-per-day table, so no window holds more than a day of ticks. Both
     come from one window stage over the day, so the facts are computed once.
     """
-    f = _anchors(facts).withColumn("day", F.date_trunc("day", "tick"))
-    anchor_tick = F.when(F.col("anchor"), F.col("tick"))
     by_day = Window.partitionBy("day")
+    before = by_day.orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.exists("videos", lambda v: v["valid"] & (v["viewers"] >= 1))
+    f = _anchors(facts).withColumn("day", F.date_trunc("day", "tick")).withColumns({
+        "last_tick": F.max("tick").over(before), "last_seen": F.max(F.when(seen, F.col("tick"))).over(before)})
+    # The day before isn't looked at, so a day's first max_age has no such start.
+    oldest = F.col("tick") - F.lit(max_age)
+    empty = ((F.date_trunc("hour", "last_tick") < F.date_trunc("hour", "tick")) & (oldest >= F.col("day"))
+             & (F.coalesce("last_seen", "day") <= oldest))
+    if initial is not None:
+        f = f.withColumn("stamp", initial.agg(F.max("stamp")).scalar())
+        empty = empty & (F.coalesce("stamp", "day") <= oldest)
+    start_tick = F.when(F.col("anchor") | F.coalesce(empty, F.lit(False)), F.col("tick"))
     w = f.select("*",
-                 F.max(anchor_tick).over(by_day.orderBy("tick").rowsBetween(
+                 F.max(start_tick).over(by_day.orderBy("tick").rowsBetween(
                      Window.unboundedPreceding, 0)).alias("in_day"),
-                 F.max(anchor_tick).over(by_day).alias("day_anchor"))
-    days = w.select("day", "day_anchor").distinct()
-    carried = days.select("day", F.max("day_anchor").over(
+                 F.max(start_tick).over(by_day).alias("day_start"))
+    days = w.select("day", "day_start").distinct()
+    carried = days.select("day", F.max("day_start").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     return (w.join(carried, "day", "left")
             .withColumn("segment", F.coalesce("in_day", "carried", F.lit(_EPOCH).cast("timestamp")))
-            .drop("in_day", "carried", "day", "anchor", "day_anchor"))
+            .drop("in_day", "carried", "day", "anchor", "day_start", "last_tick", "last_seen", "stamp"))
 
 
 def _truthy(value) -> bool:
@@ -228,15 +242,15 @@ def refresh(facts: DataFrame, initial: DataFrame | None = None,
     """Replays the video step over every tick of ``facts``.
 
     ``initial`` (``video, stamp, viewers``) is the snapshot before the first
-    tick; it seeds the segment that precedes the first anchor. Output
+    tick; it seeds the segment that precedes the first start. Output
     records: ``select`` (tick, video, via), ``count`` (tick, video,
     viewers), ``health`` (tick, ok, reason).
     """
-    seg = _segments(facts).withColumn("init", F.lit(None).cast(
+    seg = _segments(facts, max_age, initial).withColumn("init", F.lit(None).cast(
         "array<struct<video:string,stamp:timestamp,viewers:bigint>>"))
     if initial is not None:
-        # The snapshot seeds the ticks before the first anchor (segment at the
-        # epoch); an anchor ignores the cache, so later segments never need it.
+        # The snapshot seeds the ticks before the first start (segment at the
+        # epoch); at a start the cache is ignored or empty, so later segments never need it.
         # It holds the videos of a single run, so the one state row is small.
         state = initial.agg(F.collect_list(F.struct("video", "stamp", "viewers")).alias("init")).select(
             F.lit(None).cast("timestamp").alias("tick"), F.lit(_EPOCH).cast("timestamp").alias("segment"),

@@ -34,6 +34,7 @@ from viewership.session import checkpoint_root
 HELD_BYTES = 1 << 24   # text a task gathers before it counts
 SLICE_BYTES = 1 << 22  # text counted at once
 TILE = 512             # numbers along one side of a tile
+RANKED_PARTS = 64
 TILES = 8              # tiles along one side of the region that can be dense
 # Lower-case letters, line feeds for all ends of pieces, and blanks for tabs.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -258,8 +259,12 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
         found.append(phrases.select("lang", "phrase", "a", _weakest_cut(words).alias("cut")))
     for more in found[1:]:
         found[0] = found[0].unionByName(more)
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (found[0].withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
+    # The best of each part of a language first, so that no task ranks all of its phrases.
+    ranked = found[0].withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return (ranked.join(totals, "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 

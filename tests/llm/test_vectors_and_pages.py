@@ -31,6 +31,18 @@ def test_neighbours_against_all_pairs(spark):
     assert nearest.nearest(table.where("false"), table).count() == 0
 
 
+def test_small_tables_give_all_neighbours_asked_for(spark):
+    for rows, size in ((15, 8), (40, 16), (1, 4), (300, 64)):
+        vectors = np.random.default_rng(rows).normal(size=(rows, size))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+        found = nearest.nearest(table, table, part_rows=20).toPandas()
+        assert len(found) == rows * min(20, rows - 1)
+        if rows <= 21:  # every other row is a neighbour, so their order is exact
+            for query, group in found.groupby("query_id"):
+                scores = (vectors * vectors[query]).sum(axis=1)
+                assert group.sort_values("rank").vec_id.tolist() == [i for i in np.argsort(-scores) if i != query]
+
+
 def test_neighbours_among_vectors_of_mixed_lengths(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 128)) * np.exp(rng.normal(size=(3000, 1)))

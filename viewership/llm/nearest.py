@@ -11,6 +11,8 @@ Buckets follow the angle between vectors. Where lengths differ, a long vector ca
 have a large inner product at a wide angle, so the longest vectors share one more
 bucket, which every query visits.
 
+A query that has found fewer neighbours than asked for is compared with all rows.
+
 Buckets are dealt to tasks by hash. A bucket of more than `bucket_rows` rows is
 cut into slices that go to different tasks, and all of them are searched.
 """
@@ -31,6 +33,7 @@ from viewership.session import checkpoint_root
 FOUND = "query_id long, vec_id long, score double"
 LONG = -1  # code of the bucket of the longest vectors, in table 0
 LONG_SHARE = 0.05
+ROWS_AT_ONCE = 5000
 
 
 @dataclass(frozen=True)
@@ -154,9 +157,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: HashTa
     def search(members: pa.Table, asked: pa.Table) -> pa.Table:
         return _search(members, asked, k, hashing)
 
+    def search_all(members: pa.Table, asked: pa.Table) -> pa.Table:
+        return _search(members, asked, k, None)
+
     dealt = index.mapInArrow(deal, "vec_id long, vector array<double>, code long, part long")
     routed = queries.mapInArrow(route, "vec_id long, vector array<double>, part long")
-    found = dealt.groupBy("part").cogroup(routed.groupBy("part")).applyInArrow(search, FOUND)
+    found = dealt.groupBy("part").cogroup(routed.groupBy("part")).applyInArrow(search, FOUND).distinct().checkpoint()
+    full = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti").checkpoint()
+    if not short.isEmpty():
+        # Table 0 holds every row once, over all of its parts.
+        sent = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((parts - 1) * hashing.tables), F.lit(hashing.tables)).cast("array<long>")))
+        rest = dealt.where(F.col("part") % hashing.tables == 0).groupBy("part").cogroup(sent.groupBy("part"))
+        found = found.unionByName(rest.applyInArrow(search_all, FOUND))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -180,11 +193,12 @@ def _rows(ids: np.ndarray, matrix: np.ndarray, **more: np.ndarray) -> pa.RecordB
                                       ["vec_id", "vector", *more])
 
 
-def _search(members: pa.Table, asked: pa.Table, k: int, hashing: HashTables) -> pa.Table:
-    """The best k members of each query's visited buckets, in one part of one table."""
+def _search(members: pa.Table, asked: pa.Table, k: int, hashing: HashTables | None) -> pa.Table:
+    """The best k members of each query's visited buckets, in one part of one table.
+    Without `hashing` every query visits all members."""
     out = []
     if len(members) and len(asked):
-        table = int(members["part"][0].as_py() % hashing.tables)
+        table = int(members["part"][0].as_py() % hashing.tables) if hashing else 0
         queries = list(_by_length(asked.combine_chunks().to_batches()))
         for size in {m.shape[1] for _, m in queries}:
             own = members.filter(pa.compute.equal(pa.compute.list_value_length(members["vector"]), size))
@@ -193,12 +207,13 @@ def _search(members: pa.Table, asked: pa.Table, k: int, hashing: HashTables) ->
             own = own.sort_by("code").combine_chunks()
             ids = np.asarray(own["vec_id"])
             matrix = np.asarray(own["vector"].combine_chunks().flatten()).reshape(len(ids), size)
-            buckets, first = np.unique(np.asarray(own["code"]), return_index=True)
+            buckets, first = np.unique(np.asarray(own["code"]) if hashing else np.arange(len(ids)) // ROWS_AT_ONCE, return_index=True)
             last = np.append(first[1:], len(ids))
             for query_ids, wanted in queries:
                 if wanted.shape[1] == size:
-                    out.append(_best(query_ids, wanted, hashing.visits(hashing.slots(wanted, table), table),
-                                     ids, matrix, buckets, first, last, k))
+                    visits = (hashing.visits(hashing.slots(wanted, table), table) if hashing
+                              else np.broadcast_to(buckets, (len(wanted), len(buckets))))
+                    out.append(_best(query_ids, wanted, visits, ids, matrix, buckets, first, last, k))
     q, v, s = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
     return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()),
                      "score": pa.array(s, pa.float64())})

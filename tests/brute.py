@@ -223,52 +223,44 @@ def onset(root, watch_stream="nova-1080"):
     return out
 
 
-def youtube_refresh(root, snapshot=None):
-    """Tick-by-tick replay. Returns per-tick dict with ok, reason, via,
-    selected, counted and the final snapshot."""
-    ans = settled(root)
-    act = active(root)
-    on = onset(root)
-    forced = {}
-    for r in read(root, "runs"):
-        forced[r["tick"]] = forced.get(r["tick"], False) or r["yt_update"]
-    snap = dict(snapshot or {})  # video -> (stamp, viewers)
-    result = {}
-    for t in ticks(root):
+class VideoSteps:
+    """The video step of a run: what it does at a tick with a given snapshot."""
+
+    def __init__(self, root):
+        self.ans, self.on, self.forced, self.channels = settled(root), onset(root), {}, {}
+        for r in read(root, "runs"):
+            self.forced[r["tick"]] = self.forced.get(r["tick"], False) or r["yt_update"]
+        for t, _, kind, ep in sorted(active(root)):
+            if kind == "yt_search":
+                self.channels.setdefault(t, []).append(ep)
+
+    def __call__(self, t, snap, search_every=20):
         cached = [v for v, (stamp, _) in snap.items() if stamp > t - timedelta(minutes=10)]
-        due = (t.minute % 20 == 0) or forced[t] or (bool(on[t]) and len(cached) == 0)
-        rec = {"due": due, "cached": len(cached), "onset": on[t], "forced": forced[t]}
+        due = (t.minute % search_every == 0) or self.forced[t] or (bool(self.on[t]) and len(cached) == 0)
+        rec = {"due": due, "cached": len(cached), "onset": self.on[t], "forced": self.forced[t]}
+        selected, via = cached, "cache"
         if due:
-            chans = [ep for (tt, s, k, ep) in act if tt == t and k == "yt_search"]
-            ids, failed = [], False
-            for ch in chans:
-                got = search_answer(ans.get((t, "yt_search", ch)))
-                if got is None:
-                    failed = True
-                else:
-                    ids += got
-            if failed:
-                rec.update(ok=False, reason="search")
-                result[t] = rec
-                continue
-            selected, via = list(dict.fromkeys(ids)), "search"
-        else:
-            selected, via = cached, "cache"
+            found = [search_answer(self.ans.get((t, "yt_search", ch))) for ch in self.channels.get(t, [])]
+            if None in found:
+                return {**rec, "ok": False, "reason": "search"}
+            selected, via = list(dict.fromkeys(i for ids in found for i in ids)), "search"
         rec["selected"] = {v: via for v in selected}
-        counted = {}
-        ok = True
-        for v in selected:
-            valid, n = video_answer(ans.get((t, "yt_video", v)))
-            if not valid:
-                ok = False
-                break
-            if n is not None and n >= 1:
-                counted[v] = n
-        if not ok:
-            rec.update(ok=False, reason="video")
-            result[t] = rec
-            continue
-        rec.update(ok=True, reason=None, counted=counted)
-        snap = {v: (t, n) for v, n in counted.items()}
-        result[t] = rec
+        answers = {v: video_answer(self.ans.get((t, "yt_video", v))) for v in selected}
+        if not all(valid for valid, _ in answers.values()):
+            return {**rec, "ok": False, "reason": "video"}
+        return {**rec, "ok": True, "reason": None, "counted": {v: n for v, (_, n) in answers.items() if n is not None and n >= 1}}
+
+
+def youtube_step(root, tick, snapshot):
+    return VideoSteps(root)(tick, snapshot)
+
+
+def youtube_refresh(root, snapshot=None, reached=lambda tick: True, search_every=20):
+    """Tick-by-tick replay over the ticks that reach the step. Returns per-tick dict with
+    ok, reason, selected, counted and the final snapshot."""
+    step, snap, result = VideoSteps(root), dict(snapshot or {}), {}
+    for t in filter(reached, ticks(root)):
+        result[t] = step(t, snap, search_every)
+        if result[t]["ok"]:
+            snap = {v: (t, n) for v, n in result[t]["counted"].items()}
     return result, snap

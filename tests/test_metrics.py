@@ -95,3 +95,20 @@ def test_dry_run_writes_no_file(spark, small_root):
     assert files() == before
     assert found == rows_of_spark(metrics.zero_fill_job(spark, small_root))
     assert files() != before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_run_reports_what_the_backfill_has_for_its_tick(spark, scale):
+    root = data_root(scale)
+    want, _ = expected_backfill(root)
+    tick = norm(metrics.DEFAULTS.tick)
+    polled = {(s, st): n for (t, s, st), n in want.items() if t == tick and s != "youtube"}
+    # The video step of a single run starts from the stored snapshot.
+    snapshot = {r["stream"]: (r["ts"], r["viewers"]) for r in brute.read(root, "latest_values") if r["source"] == "youtube"}
+    step = brute.youtube_step(root, tick, snapshot)
+    polled[("youtube", "live")] = sum(step["counted"].values()) if step["ok"] else 0
+    for job in (metrics.zero_fill_job, metrics.dry_run_job):
+        assert {(r.source, r.stream): r.viewers for r in job(spark, root).collect()} == polled
+    host = min((r["started_at"], r["run_id"], r["host"]) for r in brute.read(root, "runs") if r["tick"] == tick)[2]
+    lines = {f'"{host}" trapper.streams.viewers[{s},{st}] {n}' for (s, st), n in polled.items()}
+    assert {r.value for r in metrics.metric_lines_job(spark, root).collect()} == lines

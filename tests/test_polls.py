@@ -66,9 +66,21 @@ def test_decoders_cover_all_answers(spark, root):
 
 
 def test_edge_shares_match_brute_force(spark, root):
-    per_edge, total = brute.rtmp_viewers(root)
+    answers, counts, streams = brute.settled(root), {}, {}
+    edges = {(t, ep) for t, _, kind, ep in brute.active(root) if kind == "rtmp_stat"}
+    for t, edge in edges:
+        answer = answers.get((t, "rtmp_stat", edge))
+        doc = brute.rtmp_parse(answer["body"] or "") if answer and answer["status"] == 200 else None
+        for app, name, clients in brute.rtmp_streams(doc) if doc is not None else []:
+            viewers = (brute.as_int(clients) or 0) - 1
+            if app == "live" and viewers >= 1:
+                counts[(t, edge, name)] = counts.get((t, edge, name), 0) + viewers
+                streams.setdefault(t, {}).setdefault(name, 0)
+                streams[t][name] += viewers
+    want = {}
+    for t, edge in edges:
+        want.update({(t, edge, name): (counts.get((t, edge, name), 0), total) for name, total in streams.get(t, {}).items()}
+                    or {(t, edge, None): (0, None)})
     got = {(r.tick, r.edge, r.stream): (r.viewers, r.share) for r in polls.rtmp_edge_share_job(spark, root).collect()}
-    assert got.keys() == per_edge.keys()
-    for (t, e, s), n in per_edge.items():
-        share = float(Decimal(n / total[(t, s)]).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
-        assert got[(t, e, s)] == (n, share)
+    assert got == {key: (n, total and float(Decimal(n / total).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)))
+                   for key, (n, total) in want.items()}

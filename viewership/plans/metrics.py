@@ -25,13 +25,13 @@ class RunInputs(VideoInputs):
 
     # -- one run at params.tick ------------------------------------------
     def hls_step(self) -> DataFrame:
-        """Fresh trailing counts at ``as_of`` of the configured method, as
-        read back from the replaced snapshot. Output: ``source, stream,
-        viewers``."""
+        """Fresh trailing counts of the configured method at the run's tick, the one
+        instant of its metric set, as read back from the replaced snapshot.
+        Output: ``source, stream, viewers``."""
         p = self.params
-        fresh = hls.trailing_viewers(self.loads, p.as_of, p.trailing)
+        fresh = hls.trailing_viewers(self.loads, p.tick, p.trailing)
         snap = hls.replace_hls_snapshot(self.latest, fresh)
-        return hls.current_values(snap, p.method, p.as_of, p.max_age).select(
+        return hls.current_values(snap, p.method, p.tick, p.max_age).select(
             F.lit("hls").alias("source"), "stream", "viewers")
 
     def _at_tick(self, df: DataFrame) -> DataFrame:
@@ -99,26 +99,6 @@ class RunInputs(VideoInputs):
         return polled.unionByName(vids)
 
 
-def hls_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """One run's HLS step: the fresh values of the configured method."""
-    return RunInputs(spark, root, params, one_run_span(params)).hls_step()
-
-
-def rtmp_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """One run's RTMP step: counts when the poll is healthy, else none."""
-    return RunInputs(spark, root, params, one_run_span(params)).rtmp_step()
-
-
-def icecast_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """One run's Icecast step: counts when the poll is healthy, else none."""
-    return RunInputs(spark, root, params, one_run_span(params)).icecast_step()
-
-
-def youtube_tick_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """One run's video step from the stored snapshot's cached ids."""
-    return RunInputs(spark, root, params, one_run_span(params)).youtube_step()
-
-
 def zero_fill_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """The metric set one run reports, zeros included."""
     return RunInputs(spark, root, params, one_run_span(params)).tick_metrics()

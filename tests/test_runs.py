@@ -52,9 +52,9 @@ def test_tick_run_writes_and_matches_dry_run(spark, small_root):
     latest = store.read("latest")
     hls_rows = latest.where("source = 'hls'").collect()
     from viewership.operators import hls
-    fresh = hls.trailing_viewers(tables.loads(spark, small_root), DEFAULTS.as_of)
+    fresh = hls.trailing_viewers(tables.loads(spark, small_root), DEFAULTS.tick)
     assert len(hls_rows) == fresh.count()
-    assert all(r.ts == DEFAULTS.as_of.replace(tzinfo=None) for r in hls_rows)
+    assert all(r.ts == DEFAULTS.tick.replace(tzinfo=None) for r in hls_rows)
     lines = store.read("lines").collect()
     assert len(lines) == len(got)
     # A second run at the same tick adds no history rows for the polled sources.

@@ -49,12 +49,36 @@ def test_quarantine_holds_each_bad_load_once(spark, store):
     assert sorted(r.rule for r in store.read("quarantine").collect()) == ["ip_length", "null", "null"]
 
 
-def test_failed_snapshot_write_leaves_the_old_rows(spark, store):
-    rows = spark.createDataFrame([Row(source="hls", stream="lobby", method="ip", ts=START, viewers=3)]).select(*schemas.LATEST.fieldNames())
-    store.write("latest", rows)
+def snapshot_rows(spark, source, viewers, tick=START):
+    return spark.createDataFrame([(source, "lobby", "ip", tick, viewers)], "source string, stream string, method string, ts timestamp, viewers long")
+
+
+def test_snapshot_changes_in_one_step(spark, store):
+    at = lambda minute: START + timedelta(minutes=minute)
+    now = lambda: sorted((r.source, r.viewers) for r in store.read("latest").collect())
+    store.write("latest", snapshot_rows(spark, "hls", 3).unionByName(snapshot_rows(spark, "", 1)))
+    reader = store.read("latest")  # opened before the changes
     with pytest.raises(Exception):
-        store.replace_partition("latest", {"source": "hls"}, rows.withColumn("stream", F.raise_error(F.lit("made to fail"))))
-    assert [r.viewers for r in store.read("latest").collect()] == [3]
+        store.snapshot.replace(["hls"], snapshot_rows(spark, "hls", 4).withColumn("stream", F.raise_error(F.lit("made to fail"))), at(5))
+    assert now() == [("", 1), ("hls", 3)]
+    store.snapshot.replace(["hls"], snapshot_rows(spark, "hls", 5), at(5))
+    assert now() == [("", 1), ("hls", 5)]
+    assert sorted(r.viewers for r in reader.collect()) == [1, 3]
+
+
+def test_late_run_does_not_hide_newer_values(spark, store):
+    at = lambda minute: START + timedelta(minutes=minute)
+    for minute in (3, 7, 5):
+        store.snapshot.replace(["hls"], snapshot_rows(spark, "hls", minute), at(minute))
+    assert [r.viewers for r in store.read("latest").collect()] == [7]
+    seen = {minute: [r.viewers for r in store.snapshot.read(before=at(minute)).collect()] for minute in (3, 5, 6, 8)}
+    assert seen == {3: [], 5: [3], 6: [5], 8: [7]}
+
+
+def test_empty_source_label_is_kept(spark, store):
+    rows = [(START, "", "lobby", "ip", 1), (START, "hls", "lobby", "ip", 2)]
+    store.write("history", spark.createDataFrame(rows, schemas.HISTORY))
+    assert sorted(r.source for r in store.read("history").collect()) == ["", "hls"]
 
 
 @pytest.mark.parametrize("job", [runs.loads_ingest_job, streaming.loads_ingest_job, streaming.incremental_rollup_job])

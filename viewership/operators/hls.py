@@ -28,11 +28,15 @@ def valid_loads(loads: DataFrame) -> DataFrame:
     return loads.where(valid_load())
 
 
-def count_methods(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact distinct ``ip``, ``uid`` and ``(ip, uid)`` per key, long form.
+def count_methods(rows: DataFrame, keys: list[str], method: str | None = None) -> DataFrame:
+    """Exact distinct ``ip``, ``uid`` and ``(ip, uid)`` per key, long form, or only
+    those of one method.
 
     Output: ``*keys, method, viewers``; one row per key and method.
     """
+    if method:
+        return rows.groupBy(*keys).agg(F.count_distinct(*method.split("+")).alias("viewers")).select(
+            *keys, F.lit(method).alias("method"), "viewers")
     agg = rows.groupBy(*keys).agg(
         F.count_distinct("ip").alias("n_ip"),
         F.count_distinct("uid").alias("n_uid"),
@@ -82,9 +86,9 @@ def _covering_ticks(ts: Column, trailing: timedelta) -> Column:
 
 
 def trailing_backfill(loads: DataFrame, ticks: DataFrame,
-                      trailing: timedelta = timedelta(seconds=60)) -> DataFrame:
+                      trailing: timedelta = timedelta(seconds=60), method: str | None = None) -> DataFrame:
     """Trailing counts for every tick of ``ticks`` (column ``tick``, minute
-    starts), as each run would have stored them.
+    starts), as each run would have stored them, by all methods or by one.
 
     Each load is expanded to the few ticks whose window covers it (one or
     two for a 60 s window), then equi-joined with the ticks: no range join
@@ -95,7 +99,7 @@ def trailing_backfill(loads: DataFrame, ticks: DataFrame,
         F.explode(_covering_ticks(F.col("ts"), trailing)).alias("tick"), "stream", "ip", "uid")
     run_ticks = ticks.select("tick").distinct()
     rows = expanded.join(run_ticks, "tick", "left_semi")
-    return count_methods(rows, ["tick", "stream"]).select(
+    return count_methods(rows, ["tick", "stream"], method).select(
         "tick", F.lit(HLS).alias("source"), "stream", "method", "viewers")
 
 

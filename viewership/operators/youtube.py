@@ -210,7 +210,7 @@ def _replay(max_age: timedelta):
             due = _truthy(row.scheduled) or _truthy(row.forced) or (_truthy(row.onset) and not cached)
             if due:
                 if not _truthy(row.search_ok):
-                    out.append((t, "health", None, None, None, False, "search"))
+                    out.append((t, "health", None, None, "search", False, "search"))
                     continue
                 selected, via = list(row.search_ids), "search"
             else:
@@ -221,7 +221,7 @@ def _replay(max_age: timedelta):
             for a in row.videos if row.videos is not None else []:
                 answers[a["video"]] = a
             if any(v not in answers or not answers[v]["valid"] for v in selected):
-                out.append((t, "health", None, None, None, False, "video"))
+                out.append((t, "health", None, None, via, False, "video"))
                 continue
             counted = {}
             for v in selected:
@@ -230,7 +230,7 @@ def _replay(max_age: timedelta):
                     counted[v] = int(n)
             for v, n in counted.items():
                 out.append((t, "count", v, n, via, None, None))
-            out.append((t, "health", None, None, None, True, None))
+            out.append((t, "health", None, None, via, True, None))
             snap = {v: (t, n) for v, n in counted.items()}
         return pd.DataFrame(out, columns=["tick", "record", "video", "viewers", "via", "ok", "reason"])
 
@@ -244,7 +244,7 @@ def refresh(facts: DataFrame, initial: DataFrame | None = None,
     ``initial`` (``video, stamp, viewers``) is the snapshot before the first
     tick; it seeds the segment that precedes the first start. Output
     records: ``select`` (tick, video, via), ``count`` (tick, video,
-    viewers), ``health`` (tick, ok, reason).
+    viewers), ``health`` (tick, via, ok, reason).
     """
     seg = _segments(facts, max_age, initial).withColumn("init", F.lit(None).cast(
         "array<struct<video:string,stamp:timestamp,viewers:bigint>>"))

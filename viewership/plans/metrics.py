@@ -79,8 +79,7 @@ class RunInputs(VideoInputs):
         """Zero-filled metric sets of every run tick. Output: ``tick,
         source, stream, viewers``."""
         p = self.params
-        hls_rows = self.enabled("hls", lambda: hls.trailing_backfill(self.loads, self.runs, p.trailing).where(
-            F.col("method") == p.method).select("tick", "source", "stream", "viewers"))
+        hls_rows = self.enabled("hls", lambda: hls.trailing_backfill(self.loads, self.runs, p.trailing, p.method).select("tick", "source", "stream", "viewers"))
         observed = (hls_rows.unionByName(self.rtmp_viewers(p.rtmp_app)).unionByName(self.icecast_listeners())
                     .unionByName(self.enabled("youtube", self.video_totals)))
         return metrics.zero_fill(observed, self.required, self.runs)

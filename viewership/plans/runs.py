@@ -9,6 +9,8 @@ the onset test reads it; the video step reads the previous snapshot.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,27 +97,26 @@ class Run:
         r = RunInputs(self.spark, self.root, self.params, one_run_span(self.params))
         r.loads = self.store.read("loads")
         r.history = self.store.read("history")
-        r.latest = self.store.read("latest")
+        r.latest = self.store.snapshot.read(before=self.params.tick)  # a repeated run starts from the same values
         return r
 
-    def hls(self) -> DataFrame:
+    def hls(self, at: datetime | None = None) -> DataFrame:
         """Rollup into history by maximum (touched days only), purge, snapshot
-        replacement, read-back of the configured method."""
+        replacement with the counts up to ``at`` (by default ``as_of``), read-back
+        of the configured method."""
         p, store = self.params, self.store
+        at = at or p.as_of
         merge_counts(store, hls.minute_viewers(store.read("loads")), "max")
         purge_loads(store, p)
-        fresh = materialize(hls.trailing_viewers(store.read("loads"), p.as_of, p.trailing))
-        store.replace_partition("latest", {"source": "hls"}, fresh)
-        return hls.current_values(store.read("latest"), p.method, p.as_of, p.max_age).select(
+        store.snapshot.replace(["hls"], hls.trailing_viewers(store.read("loads"), at, p.trailing), p.tick)
+        return hls.current_values(store.snapshot.read(until=p.tick), p.method, at, p.max_age).select(
             F.lit("hls").alias("source"), "stream", "viewers")
 
     def _polled(self, source: str, counts: DataFrame, ok: bool) -> DataFrame:
         rows = materialize(counts.select("tick", "source", "stream", "viewers"))
         if ok:
-            history = self.store.read("history")
-            new = ops.polled_rows(rows).join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")
-            self.store.append("history", new)
-            self.store.replace_partition("latest", {"source": source}, ops.snapshot_rows(rows))
+            append_counts(self.store, ops.polled_rows(rows))
+            self.store.snapshot.replace([source], ops.snapshot_rows(rows), self.params.tick)
         elif self.params.on_error == "stop":
             raise SourceFailed(source)
         return rows.select("source", "stream", "viewers")
@@ -154,7 +155,7 @@ class Run:
         then the zero-filled metric set, whose lines are published. A run that a
         failed source stops publishes nothing; what earlier steps stored stays.
         Output: ``tick, source, stream, viewers``."""
-        steps = {"hls": lambda: materialize(self.hls()), "rtmp": self.rtmp, "icecast": self.icecast,
+        steps = {"hls": lambda: materialize(self.hls(self.params.tick)), "rtmp": self.rtmp, "icecast": self.icecast,
                  "youtube": lambda: self.youtube()[1]}
         observed = self.spark.createDataFrame([], "source string, stream string, viewers bigint")
         for source, step in steps.items():
@@ -296,31 +297,25 @@ def _latest_store(spark: SparkSession, root: str, name: str) -> TableStore:
 
 def hls_latest_replace_store_job(spark: SparkSession, root: str,
                                  params: RunParameters = DEFAULTS) -> DataFrame:
-    """Replaces the stored snapshot's hls partition with the trailing counts
-    at ``as_of`` in one write; returns the stored snapshot."""
+    """Replaces the stored snapshot's hls rows with the trailing counts at
+    ``as_of`` in one step; returns the stored snapshot."""
     store = _latest_store(spark, root, "hls-latest")
     fresh = hls.trailing_viewers(tables.loads(spark, root), params.as_of, params.trailing)
-    store.replace_partition("latest", {"source": "hls"}, materialize(fresh))
+    store.snapshot.replace(["hls"], fresh, params.tick)
     return store.read("latest")
 
 
 def latest_replace_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """Replaces the stored snapshot partition of each source that is healthy
-    at ``params.tick``; failed sources keep theirs. Returns the snapshot."""
+    """Replaces the stored snapshot's rows of each source that is healthy at
+    ``params.tick``, all in one step; failed sources keep theirs. Returns the snapshot."""
     from viewership.plans.tables import latest_replace_job
     store = _latest_store(spark, root, "latest-replace")
-    new = materialize(latest_replace_job(spark, root, params))
-    for source in ("rtmp", "icecast", "youtube"):
-        rows = new.where(F.col("source") == source)
-        old = store.read("latest").where(F.col("source") == source)
-        if rows.exceptAll(old).isEmpty() and old.exceptAll(rows).isEmpty():
-            continue
-        store.replace_partition("latest", {"source": source}, rows)
+    store.snapshot.write(latest_replace_job(spark, root, params), params.tick)
     return store.read("latest")
 
 
 def latest_rebuild_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """Writes the rebuilt snapshot as a table partitioned by source; returns
+    """Writes the rebuilt snapshot as a new version, partitioned by source; returns
     it as stored."""
     from viewership.plans.tables import latest_rebuild_job
     prepare(spark)

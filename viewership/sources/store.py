@@ -2,7 +2,8 @@
 settled answers, quarantine and metric lines.
 
 Each table is partitioned so a run rewrites only what it touches: loads by
-hour, history and answers by source and day, the snapshot by source. Parquet
+hour, history and answers by source and day. The snapshot is kept as whole
+versions (snapshot.py). Parquet
 has no MERGE, and Spark cannot overwrite a path it is reading, so a rewrite
 first writes the new contents of the touched partitions to a staging folder
 of this run, then swaps them in with a dynamic partition overwrite. Each
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewership import schemas
+from viewership.sources.snapshot import Snapshot, source_label
 
 ANSWERS = T.StructType([
     T.StructField("tick", schemas.TS), T.StructField("kind", T.StringType()),
@@ -33,11 +35,10 @@ LINES = T.StructType([T.StructField("tick", schemas.TS), T.StructField("value",
 LAYOUT = {
     "loads": (schemas.LOADS, {"hour": lambda: F.date_format("ts", "yyyy-MM-dd-HH")}),
     "quarantine": (QUARANTINE, {"rule": lambda: F.col("rule")}),
-    "history": (schemas.HISTORY, {"source": lambda: F.col("source"),
+    "history": (schemas.HISTORY, {"source_label": source_label,
                                   "day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
     "rejected": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
-    "latest": (schemas.LATEST, {"source": lambda: F.col("source")}),
-    "answers": (ANSWERS, {"source": lambda: F.col("source"),
+    "answers": (ANSWERS, {"source_label": source_label,
                           "day": lambda: F.date_format("tick", "yyyy-MM-dd")}),
     "lines": (LINES, {"minute": lambda: F.date_format("tick", "yyyy-MM-dd-HH-mm")}),
     "counts": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
@@ -50,6 +51,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot = Snapshot(spark, f"{self.root}/latest")
         self._made: list[str] = []
 
     def path(self, name: str) -> str:
@@ -71,6 +73,8 @@ class TableStore:
 
     def read(self, name: str, with_partitions: bool = False) -> DataFrame:
         """The table's rows; empty (with its schema) before the first write."""
+        if name == "latest":
+            return self.snapshot.read()
         schema, parts = LAYOUT[name]
         if not self.exists(name):
             df = self.spark.createDataFrame([], self._full_schema(name))
@@ -79,16 +83,15 @@ class TableStore:
         return df if with_partitions else df.select(*schema.fieldNames())
 
     def read_touched(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored rows (with partition columns) of the partitions that
-        ``rows`` fall into. The range of each partition column prunes the
+        """The stored rows of the partitions that ``rows`` fall into. The range of each partition column prunes the
         scan; a semi-join picks the partitions within it."""
-        _, parts = LAYOUT[name]
+        schema, parts = LAYOUT[name]
         keys = self._with_parts(name, rows).select(*parts).distinct()
         stored = self.read(name, with_partitions=True)
         bounds = keys.agg(*(f(c).alias(f"{c}_{n}") for c in parts for n, f in (("low", F.min), ("high", F.max)))).first()
         for c in parts:
             stored = stored.where(F.col(c).between(F.lit(bounds[f"{c}_low"]), F.lit(bounds[f"{c}_high"])))
-        return stored.join(keys, list(parts), "left_semi")
+        return stored.join(keys, list(parts), "left_semi").select(*schema.fieldNames())
 
     def _with_parts(self, name: str, df: DataFrame) -> DataFrame:
         schema, parts = LAYOUT[name]
@@ -150,11 +153,15 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> None:
         """Writes a table from scratch (first load or full rebuild) from rows
         that do not read this table."""
+        if name == "latest":
+            return self.snapshot.write(df)
         _, parts = LAYOUT[name]
         self._laid_out(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Writes a table unless an earlier run has written it already."""
+        if name == "latest" and any(self.snapshot.versions()):
+            return
         fs, done = self._fs(f"{self.path(name)}/_SUCCESS")
         if not fs.exists(done):
             self.write(name, df)

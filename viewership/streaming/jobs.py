@@ -147,7 +147,7 @@ def process_polled(r: RunInputs, store: TableStore) -> DataFrame:
     last = ok.groupBy("source").agg(F.max("tick").alias("tick")).collect()
     for row in last:
         rows = counts.where((F.col("source") == row["source"]) & (F.col("tick") == F.lit(row["tick"])))
-        store.replace_partition("latest", {"source": row["source"]}, ops.snapshot_rows(rows))
+        store.snapshot.replace([row["source"]], ops.snapshot_rows(rows), row["tick"])
     yt_ok = youtube.refresh_health(records).where(F.col("ok")).select("tick")
     totals = youtube.total_per_tick(youtube.refresh_counts(records), yt_ok).select(
         "tick", "source", "stream", "viewers")
@@ -233,7 +233,7 @@ def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters =
         ticks = batch_runs.where(F.col("tick") == last).select("tick")
         rows = hls.trailing_backfill(store.read("loads"), ticks, params.trailing).select(
             "source", "stream", "method", F.col("tick").alias("ts"), "viewers")
-        store.replace_partition("latest", {"source": "hls"}, materialize(rows))
+        store.snapshot.replace(["hls"], rows, batch_runs.agg(F.max("tick")).first()[0])
 
     _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
                      f"{ck}/ticks", True, handle))

@@ -116,3 +116,29 @@ def test_polls_restart_equals_one_run(spark, root):
     rebuilt = {(r.source, r.stream): r.viewers for r in tables.latest_rebuild_job(spark, root).collect()
                if r.source != "hls"}
     assert latest == rebuilt
+
+
+def test_run_waits_for_its_answers_and_is_processed_once(spark, tmp_path):
+    # One edge; runs and documents are made up for the test.
+    at = lambda minute: datetime(2024, 1, 1, 12, minute)
+    root, store = str(tmp_path), TableStore(spark, str(tmp_path / "store"))
+    spark.createDataFrame([(1, "rtmp", "rtmp_stat", "edge.example.net", None, None)], schemas.TABLES["poll_targets"]).write.parquet(f"{root}/poll_targets.parquet")
+    seen = []
+
+    def land(runs=(), answers=()):
+        for name, rows, schema in (("runs", runs, schemas.RUNS), ("answers", answers, schemas.RESPONSES)):
+            spark.createDataFrame(list(rows), schema).write.mode("append").parquet(f"{root}/{name}")
+        source = lambda name, schema: jobs.file_stream(spark, f"{root}/{name}", schema)
+        jobs._run(jobs.run_stream(spark, root, store, source("runs", schemas.RUNS), source("answers", schemas.RESPONSES), f"{root}/progress",
+                                  lambda ready: seen.append([(r.tick.minute, r.host) for r in ready.orderBy("started_at").collect()])))
+
+    run = lambda i, minute, host="first": (i, at(minute), at(minute), False, host)
+    answer = lambda i, minute: (i, at(minute), at(minute), "rtmp", "rtmp_stat", "edge.example.net", 200, "<rtmp/>")
+    land(runs=[run(1, 1), run(2, 2)], answers=[answer(1, 2)])
+    assert seen == []  # 12:01 waits, and 12:02 comes after it
+    land(answers=[answer(2, 1)])
+    assert seen == [[(1, "first"), (2, "first")]]
+    land(runs=[run(3, 2, "second"), run(4, 3)])
+    assert len(seen) == 1  # a second run of 12:02 changes nothing; 12:03 waits
+    land(runs=[run(5, 14)])
+    assert seen[1:] == [[(3, "first")]]  # no longer than for ten minutes

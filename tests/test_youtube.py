@@ -1,11 +1,13 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import assert_same, data_root
 from viewership.operators import youtube as steps
 from viewership.plans import youtube
+from viewership.sources.store import TableStore
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -76,3 +78,19 @@ def test_failing_searches_leave_small_groups(spark):
     silent = facts.selectExpr("* except (videos)", "if(false, videos, null) as videos")
     found = steps.refresh_selection(steps.refresh(silent, late, age)).orderBy("tick").collect()
     assert [r.tick for r in found] == ticks[:95]
+
+
+def test_refresh_goes_on_where_it_stopped(spark, tmp_path):
+    root = data_root("odd")
+    want, snapshot = brute.youtube_refresh(root)
+    store = TableStore(spark, str(tmp_path))
+    ticks = sorted(want)
+    # Stops after a third and two thirds of the runs.
+    for until in (ticks[len(ticks) // 3], ticks[len(ticks) * 2 // 3], ticks[-1]):
+        inputs = youtube.VideoInputs(spark, root)
+        facts = inputs.facts()
+        inputs.facts = lambda facts=facts, until=until: facts.where(F.col("tick") <= F.lit(until))
+        youtube.refresh_stored(inputs, store)
+    got = {(r.ts, r.stream): r.viewers for r in store.read("counts").collect()}
+    assert got == {(t, v): n for t, step in want.items() if step["ok"] for v, n in step["counted"].items()}
+    assert {r.stream: (r.ts, r.viewers) for r in store.read("latest").collect()} == snapshot

@@ -10,10 +10,10 @@ from viewership.config import DEFAULTS, SOURCES, RunParameters
 from viewership.operators import audience, hls, metrics, tables as ops, youtube
 from viewership.plans.metrics import RunInputs
 from viewership.plans.polls import materialize
-from viewership.plans.runs import append_counts, publish_lines
+from viewership.plans.runs import publish_lines
 from viewership.session import new_run_dir
 from viewership.sources import documents
-from viewership.sources.store import TableStore
+from viewership.sources.store import TableStore, append_counts
 
 SEARCH_INTERVALS = (5, 10, 15, 20, 30, 60)
 DAILY_QUOTA = 10_000

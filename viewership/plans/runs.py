@@ -23,7 +23,7 @@ from viewership.plans.tables import video_step
 from viewership.plans.youtube import one_run_span
 from viewership.session import job_dir, new_run_dir, prepare
 from viewership.sources import tables
-from viewership.sources.store import TableStore
+from viewership.sources.store import TableStore, append_counts
 
 LOAD_RULES = ("null", "ip_length", "stream_length")
 
@@ -177,14 +177,6 @@ def merge_counts(store: TableStore, new: DataFrame, how: str = "max") -> None:
     store.replace_partitions("history", ops.upsert_history(touched.drop("day"), new, how))
 
 
-def append_counts(store: TableStore, rows: DataFrame) -> None:
-    """Appends history rows whose key is not stored yet; a retry adds nothing."""
-    rows = materialize(rows.select(*ops.HISTORY_COLS))
-    history = store.read_touched("history", rows)
-    store.append("history", materialize(
-        rows.join(history.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti")))
-
-
 def purge_loads(store: TableStore, params: RunParameters) -> None:
     """Removes stored loads older than ``as_of - retention``: hour partitions
     holding expired rows are rewritten with their surviving rows, wholly

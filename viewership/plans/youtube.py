@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from viewership.config import DEFAULTS, RunParameters
 from viewership.plans.sqltext import naive_utc
-from viewership.operators import youtube
+from viewership.operators import tables as ops, youtube
 from viewership.plans.polls import SETTLED_ANSWERS_TZ, PollInputs, materialize
+from viewership.session import job_dir
 from viewership.sources import documents, tables
+from viewership.sources.store import TableStore, append_counts
 
 _INT = "CASE WHEN regexp_matches(trim({x}), '^[+-]?[0-9]{{1,18}}$') THEN CAST(trim({x}) AS BIGINT) END"
 
@@ -159,9 +161,33 @@ def search_due_job(spark: SparkSession, root: str, params: RunParameters = DEFAU
     return youtube.search_due(facts, cached)
 
 
+def refresh_stored(v: VideoInputs, store: TableStore) -> None:
+    """Takes the stored video state through all runs after the last one it has seen: counts go
+    to history and to ``counts``, and the videos of the last success replace those of the
+    snapshot. The ticks are marked as done at the end, so a stopped run can be repeated."""
+    done = store.read("done").agg(F.max("tick")).first()[0]
+    facts = v.facts() if done is None else v.facts().where(F.col("tick") > F.lit(done))
+    stored = store.snapshot.read(until=done).where("source = 'youtube'").select(
+        F.col("stream").alias("video"), F.col("ts").alias("stamp"), "viewers")
+    records = materialize(youtube.refresh(facts, stored if done else None, v.params.max_age))
+    health = youtube.refresh_health(records)
+    counts = youtube.refresh_counts(records).select("tick", F.lit("youtube").alias("source"), F.col("video").alias("stream"), "viewers")
+    for name in ("counts", "history"):
+        append_counts(store, ops.polled_rows(counts), name)
+    last = health.where("ok").agg(F.max("tick")).first()[0]
+    if last:
+        store.snapshot.replace(["youtube"], ops.snapshot_rows(counts.where(F.col("tick") == F.lit(last))), last)
+    store.append("done", health.select("tick"))
+
+
 def refresh_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
-    """Counted videos of every run, carrying the cache from run to run."""
-    return youtube.refresh_counts(VideoInputs(spark, root, params).records())
+    """Counted videos of every run, carrying the cache from run to run. The state is kept
+    in this input's store, and a later run goes on from there."""
+    v = VideoInputs(spark, root, params)
+    store = TableStore(spark, job_dir(spark, "videos", root))
+    store.seed("history", v.history)
+    refresh_stored(v, store)
+    return store.read("counts").select(F.col("ts").alias("tick"), F.col("stream").alias("video"), "viewers")
 
 
 def selected_videos_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewership import schemas
+from viewership.session import checkpoint_root
 from viewership.sources.snapshot import Snapshot, source_label
 
 ANSWERS = T.StructType([
@@ -29,6 +30,7 @@ ANSWERS = T.StructType([
     T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
 ])
 QUARANTINE = T.StructType(list(schemas.LOADS.fields) + [T.StructField("rule", T.StringType())])
+DONE = T.StructType([T.StructField("tick", schemas.TS)])
 LINES = T.StructType([T.StructField("tick", schemas.TS), T.StructField("value", T.StringType())])
 
 # Table -> (schema, partition columns and how each is derived from a row).
@@ -40,6 +42,8 @@ LAYOUT = {
     "rejected": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
     "answers": (ANSWERS, {"source_label": source_label,
                           "day": lambda: F.date_format("tick", "yyyy-MM-dd")}),
+    "runs": (schemas.RUNS, {"day": lambda: F.date_format("tick", "yyyy-MM-dd")}),
+    "done": (DONE, {"day": lambda: F.date_format("tick", "yyyy-MM-dd")}),
     "lines": (LINES, {"minute": lambda: F.date_format("tick", "yyyy-MM-dd-HH-mm")}),
     "counts": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
 }
@@ -171,3 +175,12 @@ class TableStore:
         while self._made:
             fs, p = self._fs(self._made.pop())
             fs.delete(p, True)
+
+
+def append_counts(store: TableStore, rows: DataFrame, name: str = "history") -> None:
+    """Appends rows whose key is not stored yet; a retry adds nothing."""
+    checkpoint_root(store.spark)
+    rows = rows.select(*schemas.HISTORY.fieldNames()).checkpoint()
+    key = ["ts", "source", "stream", "method"]
+    stored = store.read_touched(name, rows).select(*key)
+    store.append(name, rows.join(stored, key, "left_anti").checkpoint())

@@ -9,6 +9,8 @@ stop changes nothing and a restarted job ends where an unbroken one would.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,7 +121,8 @@ def _batch_inputs(spark: SparkSession, root: str, store: TableStore, batch_runs:
     r.active = polls.active_targets(tables.poll_targets(spark, root), r.runs)
     r.history = store.read("history")
     r.loads = store.read("loads")
-    r.latest = store.read("latest")
+    first = r.runs.agg(F.min("tick")).first()[0]
+    r.latest = store.snapshot.read(before=first)  # a repeated batch starts from the same values
     return r
 
 
@@ -144,10 +147,9 @@ def process_polled(r: RunInputs, store: TableStore) -> DataFrame:
         store.append(name, new.join(stored.select(*ops.HISTORY_KEY), ops.HISTORY_KEY, "left_anti"))
     ok = r.health().where(F.col("ok")).select("tick", "source").unionByName(
         youtube.refresh_health(records).where(F.col("ok")).select("tick", F.lit("youtube").alias("source")))
-    last = ok.groupBy("source").agg(F.max("tick").alias("tick")).collect()
-    for row in last:
-        rows = counts.where((F.col("source") == row["source"]) & (F.col("tick") == F.lit(row["tick"])))
-        store.snapshot.replace([row["source"]], ops.snapshot_rows(rows), row["tick"])
+    last = materialize(ok.groupBy("source").agg(F.max("tick").alias("tick")))
+    store.snapshot.replace([r["source"] for r in last.collect()], ops.snapshot_rows(counts.join(last, ["source", "tick"])),
+                           r.runs.agg(F.max("tick")).first()[0])
     yt_ok = youtube.refresh_health(records).where(F.col("ok")).select("tick")
     totals = youtube.total_per_tick(youtube.refresh_counts(records), yt_ok).select(
         "tick", "source", "stream", "viewers")
@@ -177,6 +179,50 @@ def tick_stream(spark: SparkSession, runs: DataFrame, checkpoint: str, once: boo
     return _writer(runs, checkpoint, once).foreachBatch(each).start()
 
 
+def process_ready(spark: SparkSession, root: str, store: TableStore, handle, patience: timedelta) -> None:
+    """Hands the stored runs that weren't processed yet to ``handle``, in the order of their
+    ticks: all before the first one that still waits for an answer. A run waits until
+    another is ``patience`` newer."""
+    waiting = materialize(store.read("runs").join(store.read("done"), "tick", "left_anti"))
+    span = waiting.agg(F.min("tick").alias("first"), F.max("tick").alias("last")).first()
+    if span["first"] is None:
+        return
+    answers = store.read("answers").where(F.col("tick").between(F.lit(span["first"]), F.lit(span["last"])))
+    unanswered = (polls.active_targets(tables.poll_targets(spark, root), waiting)
+                  .join(answers, ["tick", "kind", "endpoint"], "left_anti").where(F.col("tick") > F.lit(span["last"] - patience)))
+    blocked = unanswered.agg(F.min("tick")).first()[0]
+    ready = waiting if blocked is None else waiting.where(F.col("tick") < F.lit(blocked))
+    if not ready.isEmpty():
+        handle(ready)
+        store.append("done", ready.select("tick").distinct())
+
+
+def run_stream(spark: SparkSession, root: str, store: TableStore, runs: DataFrame, answers: DataFrame, checkpoint: str,
+               handle, patience: timedelta = timedelta(minutes=10), once: bool = True) -> StreamingQuery:
+    """Lands answers and runs from one stream, whichever comes first, and processes each run
+    tick once, when its answers are there. Another run of a minute that is done changes
+    nothing. What waits is kept in the store, so it survives a restart."""
+    both = runs.select(F.struct(*runs.columns).alias("run")).unionByName(
+        answers.select(F.struct(*answers.columns).alias("answer")), allowMissingColumns=True)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.where("answer IS NOT NULL").select("answer.*")
+        if not landed.isEmpty():
+            ingest_answers(store, landed)
+        new = batch.where("run IS NOT NULL").select("run.*").dropDuplicates(["run_id"])
+        store.append("runs", materialize(new.join(store.read("runs").select("run_id"), "run_id", "left_anti")))
+        process_ready(spark, root, store, handle, patience)
+
+    return _writer(both, checkpoint, once).foreachBatch(each).start()
+
+
+def _run_landed(spark: SparkSession, root: str, store: TableStore, checkpoint: str, handle) -> None:
+    """Streams the landed runs and answers. They are complete, so no run waits at the end."""
+    source = lambda name, schema: file_stream(spark, tables.table_path(root, name), schema)
+    _run(run_stream(spark, root, store, source("runs", schemas.RUNS), source("poll_responses", schemas.RESPONSES), checkpoint, handle))
+    process_ready(spark, root, store, handle, timedelta(0))
+
+
 # -- jobs over a folder of landed tables ------------------------------------
 
 def _store(spark: SparkSession, name: str, root: str):
@@ -212,13 +258,8 @@ def responses_ingest_job(spark: SparkSession, root: str) -> DataFrame:
                                         "fetched_at", "status", "body")
 
 
-def _land_all(spark: SparkSession, root: str, store: TableStore, ck: str, loads: bool, answers: bool) -> None:
-    if loads:
-        _run(loads_ingest_stream(file_stream(spark, tables.table_path(root, "playlist_loads"), schemas.LOADS),
-                                 store, f"{ck}/loads"))
-    if answers:
-        _run(answers_ingest_stream(file_stream(spark, tables.table_path(root, "poll_responses"),
-                                               schemas.RESPONSES), store, f"{ck}/answers"))
+def _land_loads(spark: SparkSession, root: str, store: TableStore, ck: str) -> None:
+    _run(loads_ingest_stream(file_stream(spark, tables.table_path(root, "playlist_loads"), schemas.LOADS), store, f"{ck}/loads"))
 
 
 def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
@@ -226,7 +267,7 @@ def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters =
     at every run tick; returns the hls rows after the latest tick."""
     store, ck = _store(spark, "stream-trailing", root)
     store.seed("latest", tables.latest(spark, root))
-    _land_all(spark, root, store, ck, loads=True, answers=False)
+    _land_loads(spark, root, store, ck)
 
     def handle(batch_runs: DataFrame) -> None:
         last = batch_runs.agg(F.max("tick")).scalar()
@@ -245,9 +286,7 @@ def polls_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS)
     metrics, tick by tick; returns the polled rows appended to history."""
     store, ck = _store(spark, "stream-polls", root)
     store.seed("history", tables.history(spark, root))
-    _land_all(spark, root, store, ck, loads=False, answers=True)
-    _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
-                     f"{ck}/ticks", True, polls_handler(spark, root, store, params)))
+    _run_landed(spark, root, store, f"{ck}/runs", polls_handler(spark, root, store, params))
     stored_before = tables.history(spark, root).select(*ops.HISTORY_KEY)
     return store.read("counts").join(stored_before, ops.HISTORY_KEY, "left_anti")
 
@@ -256,13 +295,12 @@ def youtube_refresh_job(spark: SparkSession, root: str, params: RunParameters =
     """Carries the tracked-video state from tick to tick over the answer and
     run streams; returns the per-video rows emitted."""
     store, ck = _store(spark, "stream-videos", root)
-    _land_all(spark, root, store, ck, loads=False, answers=True)
+    store.seed("history", tables.history(spark, root))
 
     def handle(batch_runs: DataFrame) -> None:
         process_polled(_batch_inputs(spark, root, store, batch_runs, params), store)
 
-    _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
-                     f"{ck}/ticks", True, handle))
+    _run_landed(spark, root, store, f"{ck}/runs", handle)
     out = store.read("counts")
     return out.where(F.col("source") == "youtube").select(
         F.col("ts").alias("tick"), F.col("stream").alias("video"), "viewers")
@@ -273,19 +311,17 @@ def metrics_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS
     answers have landed; returns the published ``tick, value`` lines."""
     store, ck = _store(spark, "stream-metrics", root)
     store.seed("history", tables.history(spark, root))
-    _land_all(spark, root, store, ck, loads=True, answers=True)
+    _land_loads(spark, root, store, ck)
     required = tables.required(spark, root)
 
     def handle(batch_runs: DataFrame) -> None:
         r = _batch_inputs(spark, root, store, batch_runs, params)
         polled = process_polled(r, store)
-        hls_rows = hls.trailing_backfill(r.loads, r.runs, params.trailing).where(
-            F.col("method") == params.method).select("tick", "source", "stream", "viewers")
+        hls_rows = hls.trailing_backfill(r.loads, r.runs, params.trailing, params.method).select("tick", "source", "stream", "viewers")
         filled = metrics.zero_fill(polled.unionByName(hls_rows), required, r.runs)
         store.replace_partitions("lines", metrics.lines(filled, metrics.run_hosts(r.runs)))
 
-    _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
-                     f"{ck}/ticks", True, handle))
+    _run_landed(spark, root, store, f"{ck}/runs", handle)
     return store.read("lines")
 
 

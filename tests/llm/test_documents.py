@@ -216,3 +216,13 @@ def test_empty_tables(docs, tmp_path):
                   repeated_lines.without_shared_lines(empty), quality.judge(empty), mixing.mix_sizes(empty), mixing.mix_texts(empty),
                   pseudonyms.pseudonymise(empty, "key"), byte_pairs.decode_tokens(byte_pairs.encode_texts(empty, path), path)):
         assert found.count() == 0
+
+
+def test_lines_are_probed_over_many_tasks(spark):
+    # Made-up documents with one line each that nobody shares, and one that all share.
+    own = [(i, f"{i} is a line of this document and of no other one\nthis line stands in every single document of them") for i in range(3000)]
+    docs = spark.createDataFrame(own, "doc_id long, text string").repartition(4)
+    small = repeated_lines.shared_lines(docs, probe_rows=500)
+    assert small.count() == 2999
+    lines = docs.select("doc_id", "text").mapInArrow(repeated_lines._document_lines(40), repeated_lines.LINES)
+    assert repeated_lines.shared_line_index(lines, 6000, 5, 1_000_000, 500).first()["slices"] >= 12

@@ -90,3 +90,11 @@ def test_pipeline_stages(spark):
         assert stage(spark, docs, root).columns == docs.columns, name
     result = corpus_pipeline.run(spark, root)
     assert "token_ids" in result.columns and result.count() > 0
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    # Made-up pages, all different.
+    pages = spark.createDataFrame([(i, "https://example.net", f"{i} " * 500) for i in range(200)], "page_id long, url string, html string")
+    index = warc.write_archives(warc.mark_revisits(pages), str(tmp_path))
+    found = warc.read_records(index, str(tmp_path), task_bytes=1000)
+    assert found.count() == 200 and found.rdd.getNumPartitions() > 10

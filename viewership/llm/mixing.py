@@ -128,7 +128,8 @@ def taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int) -> DataF
         F.sequence(F.floor(F.col("start") / block_words), last)).alias("block"))
         .withColumn("from", F.greatest(F.col("start"), F.col("block") * block_words)))
     until = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
-    return (pieces.join(slots, ["source_key", "block"])
+    # There is a slot for every block_words words, so slots are shuffled, never broadcast.
+    return (pieces.hint("merge").join(slots, ["source_key", "block"])
             .withColumn("n", until - F.col("from")).where("n > 0")
             .select("source_key", "start", "pass", "shard", (F.col("from") - F.col("start")).alias("first"), "n"))
 

@@ -56,10 +56,11 @@ def _document_lines(min_chars: int):
     return run
 
 
-def shared_line_index(lines: DataFrame, min_documents: int, shard_keys: int, probe_rows: int) -> DataFrame:
+def shared_line_index(lines: DataFrame, probes: int, min_documents: int, shard_keys: int, probe_rows: int) -> DataFrame:
     """The index of keys found in at least min_documents documents: shard, shards,
     slices and the pickled arrays. `slices` says over how many tasks a shard's probes
-    are dealt, so that a line found in a third of all documents burdens none."""
+    are dealt: its part of all `probes`, and its shared lines, so that a line found in a
+    third of all documents burdens none."""
     found = (lines.groupBy("key", "print")
              .agg(F.countDistinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper")))
     shared = found.where(F.col("documents") >= min_documents).checkpoint()
@@ -74,7 +75,7 @@ def shared_line_index(lines: DataFrame, min_documents: int, shard_keys: int, pro
             values = np.asarray(keys[name])
             arrays.append(np.empty_like(values))
             arrays[-1][at] = values
-        slices = 1 + int(np.asarray(keys["documents"]).sum()) // probe_rows
+        slices = 1 + (probes // shards + int(np.asarray(keys["documents"]).sum())) // probe_rows
         return pa.table({"shard": keys["shard"][:1], "slices": pa.array([slices], pa.int32()),
                          "arrays": pa.array([pickle.dumps((index, *arrays))], pa.binary())})
 
@@ -89,7 +90,11 @@ def shared_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5, s
     min_chars code points and is found in at least min_documents documents, except in
     the largest doc_id that holds it. A null doc_id counts as the smallest."""
     lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_document_lines(min_chars), LINES)
-    index = shared_line_index(lines, min_documents, shard_keys, probe_rows)
+    # At most so many lines are long enough: a document's lines, or its length over min_chars.
+    most = F.least(F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1,
+                   F.char_length("text") / max(min_chars, 1))
+    probes = int(docs.agg(F.sum(most)).first()[0] or 0)
+    index = shared_line_index(lines, probes, min_documents, shard_keys, probe_rows)
     # One number for each shard, that is for each million shared lines.
     plan = {r["shard"]: r["slices"] for r in index.select("shard", "slices").collect()}
     shards = (index.select("shards").first() or [1])[0]

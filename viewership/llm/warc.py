@@ -98,9 +98,11 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
     return records.mapInArrow(write, INDEX).checkpoint()
 
 
-def read_records(selected: DataFrame, folder: str, gap: int = 1 << 16, read_bytes: int = 1 << 23) -> DataFrame:
+def read_records(selected: DataFrame, folder: str, gap: int = 1 << 16, read_bytes: int = 1 << 23,
+                 task_bytes: int = 1 << 24) -> DataFrame:
     """The records of the selected index rows. Ranges at most `gap` bytes apart are read
-    together, up to `read_bytes` at a time."""
+    together, up to `read_bytes` at a time. A task reads about `task_bytes`."""
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // task_bytes
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for batch in batches:
@@ -120,7 +122,7 @@ def read_records(selected: DataFrame, folder: str, gap: int = 1 << 16, read_byte
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
                 first = last
 
-    return (selected.select("file", "offset", "length").repartitionByRange("file", "offset")
+    return (selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, RECORD))
 
 

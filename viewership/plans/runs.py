@@ -43,7 +43,8 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     valid load once, by hour. A rerun over the same input stores nothing new.
     Returns the stored valid loads."""
     ruled = classify_loads(landed)
-    bad = ruled.where(F.col("rule").isNotNull())
+    # Without a time a load can't expire, so its address isn't kept.
+    bad = ruled.where(F.col("rule").isNotNull()).withColumn("ip", F.when(F.col("ts").isNotNull(), F.col("ip")))
     stored_bad = store.read("quarantine")
     bad = bad.dropDuplicates()
     same = [bad[c].eqNullSafe(stored_bad[c]) for c in stored_bad.columns]
@@ -178,19 +179,10 @@ def merge_counts(store: TableStore, new: DataFrame, how: str = "max") -> None:
 
 
 def purge_loads(store: TableStore, params: RunParameters) -> None:
-    """Removes stored loads older than ``as_of - retention``: hour partitions
-    holding expired rows are rewritten with their surviving rows, wholly
-    expired ones are emptied. Partition names, not rows, reach the driver."""
-    cutoff = params.as_of - params.retention
-    cut_hour = cutoff.strftime("%Y-%m-%d-%H")
-    loads = store.read("loads", with_partitions=True)
-    hours = [r["hour"] for r in loads.where(F.col("hour") <= cut_hour).select("hour").distinct().collect()]
-    for h in hours:
-        if h < cut_hour:
-            store.clear_partition("loads", {"hour": h})
-    if cut_hour in hours:
-        keep = loads.where((F.col("hour") == cut_hour) & (F.col("ts") >= F.lit(cutoff))).drop("hour")
-        store.replace_partition("loads", {"hour": cut_hour}, keep)
+    """Removes stored loads older than ``as_of - retention``, quarantined ones included, so
+    that no address is kept longer."""
+    for name in ("loads", "quarantine"):
+        store.expire(name, params.as_of - params.retention)
 
 
 def loads_ingest_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ are ever removed.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,27 @@ ANSWERS = T.StructType([
     T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
 ])
 QUARANTINE = T.StructType(list(schemas.LOADS.fields) + [T.StructField("rule", T.StringType())])
+VIEWERS = T.StructType([f for f in schemas.LOADS.fields if f.name != "ip"])
+SECRETS = T.StructType([T.StructField("ts", schemas.TS), T.StructField("secret", T.StringType())])
+ARCHIVE = T.StructType([T.StructField("visitor", T.StringType()) if f.name == "ip" else f
+                        for f in schemas.EDGE_REQUESTS.fields if f.name != "user_agent"])
 DONE = T.StructType([T.StructField("tick", schemas.TS)])
 LINES = T.StructType([T.StructField("tick", schemas.TS), T.StructField("value", T.StringType())])
 
+HOUR = "yyyy-MM-dd-HH"
+
+
+def _hour():
+    return F.date_format("ts", HOUR)
+
+
 # Table -> (schema, partition columns and how each is derived from a row).
 LAYOUT = {
-    "loads": (schemas.LOADS, {"hour": lambda: F.date_format("ts", "yyyy-MM-dd-HH")}),
-    "quarantine": (QUARANTINE, {"rule": lambda: F.col("rule")}),
+    "loads": (schemas.LOADS, {"hour": _hour}),
+    "quarantine": (QUARANTINE, {"rule": lambda: F.col("rule"), "hour": _hour}),
+    "viewers": (VIEWERS, {"hour": _hour}),
+    "archive": (ARCHIVE, {"hour": _hour}),
+    "secrets": (SECRETS, {"hour": _hour}),
     "history": (schemas.HISTORY, {"source_label": source_label,
                                   "day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
     "rejected": (schemas.HISTORY, {"day": lambda: F.date_format("ts", "yyyy-MM-dd")}),
@@ -84,13 +99,15 @@ class TableStore:
             df = self.spark.createDataFrame([], self._full_schema(name))
         else:
             df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
+        if "hour" in parts:  # a row that has an hour but no time marks an emptied partition
+            df = df.where("ts IS NOT NULL OR hour IS NULL")
         return df if with_partitions else df.select(*schema.fieldNames())
 
     def read_touched(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. The range of each partition column prunes the
         scan; a semi-join picks the partitions within it."""
         schema, parts = LAYOUT[name]
-        keys = self._with_parts(name, rows).select(*parts).distinct()
+        keys = rows.select(*(F.col(c) if c in schema.fieldNames() else expr().alias(c) for c, expr in parts.items())).distinct()
         stored = self.read(name, with_partitions=True)
         bounds = keys.agg(*(f(c).alias(f"{c}_{n}") for c in parts for n, f in (("low", F.min), ("high", F.max)))).first()
         for c in parts:
@@ -134,26 +151,20 @@ class TableStore:
          .partitionBy(*parts).parquet(self.path(name)))
         self.drop_staging()
 
-    def replace_partition(self, name: str, values: dict, rows: DataFrame) -> None:
-        """Replaces one partition, possibly with no rows (which clears it)."""
-        schema, parts = LAYOUT[name]
-        staged = self._stage(name, self._laid_out(name, rows))
-        if staged.isEmpty():
-            self.clear_partition(name, values)
-        else:
-            # The old files go when the new ones are complete.
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*parts).parquet(self.path(name)))
+    def expire(self, name: str, cutoff: datetime) -> None:
+        """Removes the rows of a table kept by hour that are older than ``cutoff``, in one write
+        however many hours have passed. An emptied partition keeps a row without values."""
+        _, parts = LAYOUT[name]
+        cut_hour = F.date_format(F.lit(cutoff), HOUR)
+        stored = self.read(name, with_partitions=True).where(F.col("hour") <= cut_hour)
+        old = F.col("ts") < F.lit(cutoff)
+        touched = stored.where(old).select(*parts).distinct()
+        kept = stored.where((F.col("hour") == cut_hour) & ~old)
+        staged = self._stage(name, kept.unionByName(touched, allowMissingColumns=True).hint("rebalance", *map(F.col, parts)))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.path(name)))
         self.drop_staging()
 
-    def clear_partition(self, name: str, values: dict) -> None:
-        """Empties one partition with a single Spark overwrite; nothing is
-        read, so no staging is needed."""
-        schema, parts = LAYOUT[name]
-        sub = "/".join(f"{c}={values[c]}" for c in parts)
-        cols = T.StructType([f for f in schema.fields if f.name not in parts])
-        self.spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{self.path(name)}/{sub}")
-
     def write(self, name: str, df: DataFrame) -> None:
         """Writes a table from scratch (first load or full rebuild) from rows
         that do not read this table."""

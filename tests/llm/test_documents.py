@@ -46,6 +46,15 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).checkpoint()
 
 
+def test_long_words_of_two_letters_differ(spark):
+    """Words whose letters alternate so that plain polynomial hashes of them are equal."""
+    flips = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join("ab"[f ^ turn] for f in flips[:n]) for n in (64, 1024, 2048) for turn in (0, 1)]
+    table = spark.createDataFrame([(i, t.upper() if i == 5 else t) for i, t in enumerate(texts + texts[5:])], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
 def test_near_duplicate_groups(docs, rows, size, percent):
     sets = {}

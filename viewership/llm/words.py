@@ -3,12 +3,14 @@
 A word is a run of characters other than space, tab, newline, vertical tab,
 form feed and carriage return. Texts are read straight from Arrow's buffers,
 so no Python object is made per word. Hashes of words, and of sequences of
-words, are polynomials modulo 2**64 taken from one running sum and then mixed;
-two different sequences share a hash with a chance of about 2**-64.
+words, are polynomials modulo 2**64 taken from one running sum and then mixed.
+Such polynomials can coincide for long words of few different letters, so words
+over LONG_WORD bytes are hashed one by one with BLAKE2.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+LONG_WORD = 64
 WORD_BASE = 0x9E3779B97F4A7C15
 SEQUENCE_BASE = 0xD6E8FEB86659FD93
 
@@ -110,5 +113,8 @@ def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     opens[inner] = solid[inner]
     closes[inner - 1] = solid[inner - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    values = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    return Words(range_hashes(values, start, end, WORD_BASE), np.searchsorted(start, offsets))
+    text = _LOWER[data] if lower else data
+    hashes = range_hashes(text.astype(np.uint64) + np.uint64(1), start, end, WORD_BASE)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(text[start[i]:end[i]], digest_size=8).digest(), "little")
+    return Words(hashes, np.searchsorted(start, offsets))

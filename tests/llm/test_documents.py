@@ -180,6 +180,22 @@ def test_pseudonyms_of_neighbouring_numbers(spark):
     assert not wrong
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    # Invented values. Each row holds one value in two spellings, which stay linked.
+    pairs = [("2024-02-29", "2024/02/29"), ("2024-02-29", "2024-02-29T10:00:00"), ("+1 714-555-9345", "+17145559345"),
+             ("+49 301 555 9345", "+493015559345"), ("+353 21 555 9345", "+353215559345")]
+    secret = "4BB0C75CC3B0398440B6CA30DD75E60EE4A65A87"
+    table = spark.createDataFrame([(i, x) for i, pair in enumerate(pairs) for x in pair] + [(99, secret)], "i long, text string")
+    found = {}
+    for r in pseudonyms.pseudonymise(table, "key").collect():
+        found.setdefault(r.i, []).append(r.text)
+    for i, (a, b) in enumerate(pairs):
+        digits = [re.sub("[^0-9]", "", x.split("T")[0]) for x in found[i]]
+        assert found[i][0] != a and digits[0] == digits[1] and [re.sub("[0-9]", "9", x) for x in found[i]] == [re.sub("[0-9]", "9", x) for x in (a, b)]
+    assert found[1][1].endswith("T10:00:00") and found[2][1].startswith("+1") and found[4][1].startswith("+353")
+    assert found[99][0] != secret and re.fullmatch("[0-9A-F]{40}", found[99][0])
+
+
 def test_date_pseudonyms_are_one_to_one(spark):
     days = spark.range(3000).select(F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.pseudonymise(days, "key").select("text").distinct().count() == 3000

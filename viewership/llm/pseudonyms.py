@@ -21,12 +21,15 @@ DAY_HALVES = (225, 487)  # 109,575 days, to the end of 2099 and four days more
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
-DATE = r"(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![\w]|[/-][0-9])"
+DATE = (r"(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})"
+        r"(?!(?!T[0-9]{2}:)\w|[/-][0-9])")  # a time may follow
 HYPHENED = r"[0-9]{2,4}-[0-9]{3,4}-[0-9]{3,4}(?!-?\w)"
 APART = rf"(?!{ADDRESS}|{DATE}|(?<= ){HYPHENED})"  # a number doesn't go on where another value starts
 CARD = rf"(?<![\w.])(?!{HYPHENED})[0-9](?:[0-9]|[ -]{APART}[0-9]){{12,18}}(?!\w)"
 PHONE = (rf"(?<![\w.+])(?:\+[0-9]{{1,3}}[ .-]?)?\(?[0-9]{{2,4}}\)?[ .-]{APART}[0-9]{{3,4}}[ .-]{APART}[0-9]{{3,4}}(?!\w)"
          r"|(?<!\w)\+[0-9]{8,14}(?!\w)")
+# Country codes of telephone numbers; no code is the beginning of another.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .-]?"
 # From each place where a card number can start, as many groups of digits as it can have, with one
 # separator between them. A blank doesn't join digits to what a hyphen has joined already.
 GROUPS = (r"(?<![\w.])(?=(?:[ -]?[0-9]){13})(?=([0-9]{4,19}(?:((?<![0-9]-[0-9]{4,19}) |-)[0-9]{4,15}"
@@ -119,7 +122,7 @@ def _mark_cards(text: Column) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     """The country code stays; the other digits are permuted."""
-    code = F.regexp_extract(found, r"^\+[0-9]{1,3}[ .-]", 0)
+    code = F.regexp_extract(found, COUNTRY, 0)
     number = F.substring(found, F.length(code) + 1, F.length(found))
     return F.concat(code, _refill(number, permute_digits(F.regexp_replace(number, "[^0-9]", ""), key, "phone")))
 
@@ -147,14 +150,16 @@ def _date(found: Column, key: str) -> Column:
         pair = feistel(F.floor(number / low), number % low, F.lit(DAY_HALVES[0]), F.lit(low), key, "date")
         moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _with(pair, lambda p: (p["l"] * low + p["r"]).cast("int")))
         fits = number.between(0, DAY_HALVES[0] * low - 1)
-        shape = r"^[0-9]{4}-" if plain.startswith("yyyy") else r"[0-9]{4}$"
+        shape = r"^[0-9]{4}" if plain.startswith("yyyy") else r"[./-][0-9]{4}$"
         out = F.when(found.rlike(shape) & fits,
                      F.regexp_replace(F.date_format(moved, plain), F.lit("-"), sign)).otherwise(out)
     return out
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The stand-in for one match of FORMATS; a value that fails its check stays."""
+    """The stand-in for one match of FORMATS; a value that fails its check stays. A secret in
+    capitals gets one in capitals."""
+    secret = F.left(F.concat(*(_digest(key, F.lit(f"secret{i}"), found) for i in range(2))), F.length(found))
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (F.when(found.contains("@"), F.concat(F.lit("user-"), F.left(_digest(key, F.lit("mail"), F.lower(found)), F.lit(12)),
                                                  F.lit("@example.invalid")))
@@ -163,7 +168,7 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(whole(DATE), _date(found, key))
             .when(whole(CARD), _card(found, key))
             .when(whole(PHONE), _phone(found, key))
-            .otherwise(F.left(F.concat(*(_digest(key, F.lit(f"secret{i}"), found) for i in range(2))), F.length(found))))
+            .otherwise(F.when(found.rlike("[A-F]"), F.upper(secret)).otherwise(secret)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -45,14 +45,17 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     ruled = classify_loads(landed)
     # Without a time a load can't expire, so its address isn't kept.
     bad = ruled.where(F.col("rule").isNotNull()).withColumn("ip", F.when(F.col("ts").isNotNull(), F.col("ip")))
-    stored_bad = store.read("quarantine")
     bad = bad.dropDuplicates()
-    same = [bad[c].eqNullSafe(stored_bad[c]) for c in stored_bad.columns]
-    store.append("quarantine", bad.join(stored_bad, same, "left_anti"))
+    if store.exists("quarantine"):
+        stored_bad = store.read("quarantine")
+        same = [bad[c].eqNullSafe(stored_bad[c]) for c in stored_bad.columns]
+        bad = bad.join(stored_bad, same, "left_anti")
+    store.append("quarantine", bad)
     # Loads hold addresses, so they are written to no place but the store.
-    good = ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream").dropDuplicates()
-    stored = store.read_touched("loads", good).drop("hour")
-    new = good.join(stored, ["ts", "ip", "uid", "stream"], "left_anti")
+    good = ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream")
+    new = good.dropDuplicates()
+    if store.exists("loads"):  # repeats don't change which hours are touched
+        new = new.join(store.read_touched("loads", good), ["ts", "ip", "uid", "stream"], "left_anti")
     store.append("loads", new)
     return store.read("loads")
 
@@ -68,17 +71,18 @@ def ingest_answers(store: TableStore, landed: DataFrame) -> DataFrame:
     return store.read("answers")
 
 
-def seed_store(spark: SparkSession, root: str, store: TableStore) -> None:
-    """Starts a store from landed tables: the valid load log, the stored
-    history and the snapshot."""
-    ingest_loads(store, tables.loads(spark, root))
+def seed_store(spark: SparkSession, root: str, store: TableStore, loads: bool = True) -> None:
+    """Starts a store from landed tables: the stored history, the snapshot and, for
+    runs that count HLS viewers, the valid load log."""
+    if loads:
+        ingest_loads(store, tables.loads(spark, root))
     store.write("history", tables.history(spark, root))
     store.write("latest", tables.latest(spark, root))
 
 
-def fresh_store(spark: SparkSession, root: str, name: str) -> TableStore:
+def fresh_store(spark: SparkSession, root: str, name: str, loads: bool = True) -> TableStore:
     store = TableStore(spark, new_run_dir(spark, name))
-    seed_store(spark, root, store)
+    seed_store(spark, root, store, loads)
     return store
 
 
@@ -315,18 +319,18 @@ def hls_tick_store_job(spark: SparkSession, root: str, params: RunParameters = D
 
 def rtmp_tick_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's RTMP step with its history append and snapshot update."""
-    return Run(spark, root, fresh_store(spark, root, "rtmp-tick"), params).rtmp()
+    return Run(spark, root, fresh_store(spark, root, "rtmp-tick", loads=False), params).rtmp()
 
 
 def icecast_tick_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's Icecast step with its history append and snapshot update."""
-    return Run(spark, root, fresh_store(spark, root, "icecast-tick"), params).icecast()
+    return Run(spark, root, fresh_store(spark, root, "icecast-tick", loads=False), params).icecast()
 
 
 def youtube_tick_store_job(spark: SparkSession, root: str, params: RunParameters = DEFAULTS) -> DataFrame:
     """One run's video step with its history append and snapshot update. A step
     that succeeds reports its total."""
-    run = Run(spark, root, fresh_store(spark, root, "youtube-tick"), params)
+    run = Run(spark, root, fresh_store(spark, root, "youtube-tick", loads=False), params)
     counts, total = run.youtube()
     publish_lines(run.store, metrics.lines(total.withColumn("tick", F.lit(params.tick).cast("timestamp")),
                                            metrics.run_hosts(tables.runs(spark, root))))
@@ -370,8 +374,6 @@ def tick_run_backfill_job(spark: SparkSession, root: str, params: RunParameters
     return result
 
 
-
-
 # Each distinct valid load once: what the load ingest stores.
 LOADS_INGEST_SQL = naive_utc("""
 SELECT DISTINCT ts, ip, uid, stream FROM playlist_loads

@@ -171,9 +171,10 @@ def latest_rebuild_job(spark: SparkSession, root: str, params: RunParameters = D
     """The snapshot as it stands after the last run, rebuilt from scratch:
     hls from the last tick, each polled source from its last healthy tick."""
     v = VideoInputs(spark, root, params)
-    last_tick = v.runs.agg(F.max("tick")).scalar()
-    hls_rows = hls.trailing_backfill(tables.loads(spark, root), v.runs, params.trailing).where(
-        F.col("tick") == last_tick).select("source", "stream", "method", F.col("tick").alias("ts"), "viewers")
+    last = F.lit(v.runs.agg(F.max("tick")).first()[0]).cast("timestamp")
+    loads = tables.loads(spark, root).where(F.col("ts").between(last - F.lit(params.trailing), last))
+    hls_rows = hls.trailing_backfill(loads, v.runs.where(F.col("tick") == last), params.trailing).select(
+        "source", "stream", "method", F.col("tick").alias("ts"), "viewers")
     health = v.health().where(F.col("ok"))
     records = v.records()
     yt_health = youtube.refresh_health(records).where(F.col("ok")).select(

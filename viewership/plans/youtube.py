@@ -101,8 +101,10 @@ class VideoInputs(PollInputs):
         return self.enabled("icecast", super().icecast_listeners)
 
     def onset(self) -> DataFrame:
-        p = self.params
-        return youtube.stream_onset(self.history, self.rtmp_viewers(p.rtmp_app), self.runs,
+        p, history = self.params, self.history
+        if self.span:  # single runs look back no further than this
+            history = history.where(F.col("ts").between(*map(F.lit, self.span)))
+        return youtube.stream_onset(history, self.rtmp_viewers(p.rtmp_app), self.runs,
                                     p.watch_source, p.watch_stream, p.lookback, p.recent)
 
     def facts(self) -> DataFrame:

@@ -13,7 +13,10 @@
 3. The components of the links are the groups.
 
 Documents with equal shingle sets are one entry from the start. A block of more
-than `chunk` entries is searched in pairs of chunks, each by a task of its own.
+than `chunk` entries is dealt to chunks, each searched by a task of its own together
+with SCOUTS entries that visit every chunk. Through them, a large group of near copies
+becomes one group at once. Only pairs of chunks that are not of one group are searched
+afterwards.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from viewership.session import checkpoint_root
 LEAF = 8
 FANOUT = 8
 WIDEST = 13  # a bitmap has at most 2**WIDEST bits
+SCOUTS = 32
 
 
 @dataclass(frozen=True)
@@ -162,13 +166,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
              .withColumn("b", F.first("entry").over(same_key.orderBy("entry"))).where("b <> entry")
              .select(F.col("entry").alias("a"), "b"))
     blocks = connected_components(edges).withColumnsRenamed({"node": "doc_id", "component": "block"})
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
-    dealt = (blocks.join(sizes, "block")
-             .withColumn("mine", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .where("chunks = 1 OR mine <> other")
-             .select("doc_id", "block", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
-
     def compare(table: pa.Table) -> pa.Table:
         ids = np.asarray(table["doc_id"])
         group = SignatureTree(list(shingle_sets(table["text"], similarity.words)), similarity).groups()
@@ -176,14 +173,62 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         np.minimum.at(least, group, ids)
         return pa.table({"a": ids, "b": least[group]})
 
-    links = (docs.join(dealt, "doc_id").select("block", "i", "j", "doc_id", "text")
-             .groupBy("block", "i", "j").applyInArrow(compare, "a long, b long"))
-    groups = connected_components(links).withColumnsRenamed({"node": "entry", "component": "group"})
+    def search(dealt: DataFrame) -> DataFrame:
+        return (docs.join(dealt, "doc_id").select("block", "i", "j", "doc_id", "text")
+                .groupBy("block", "i", "j").applyInArrow(compare, "a long, b long").where("a <> b").checkpoint())
+
+    chunks = first_chunks(blocks, chunk).checkpoint()
+    links = search(chunks.select("doc_id", "block", F.col("i"), F.col("i").alias("j")))
+    groups = connected_components(links)
+    large = chunks.where("chunks > 1").select("doc_id", "block").distinct()
+    if not large.isEmpty():
+        grouped = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", "block", F.coalesce("component", "doc_id").alias("group"))
+        groups = connected_components(links.unionByName(search(chunks_left(grouped, chunk))))
+    groups = groups.withColumnsRenamed({"node": "entry", "component": "group"})
     members = described.join(sets.select("set_hash", "entry"), "set_hash", "left").join(groups, "entry", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "entry", "doc_id"))
     return members.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def first_chunks(blocks: DataFrame, chunk: int) -> DataFrame:
+    """Deals `blocks` (doc_id, block) to chunks of about `chunk` entries: doc_id, block, i,
+    chunks. Of each block with several chunks, SCOUTS entries are in all of them."""
+    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
+    dealt = blocks.join(sizes, "block").withColumn("i", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
+    any_order = Window.partitionBy("block").orderBy(F.xxhash64("doc_id", F.lit("scout")))
+    scouts = (dealt.where("chunks > 1").withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= SCOUTS)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).where("other <> i")
+              .select("doc_id", "block", F.col("other").alias("i"), "chunks"))
+    return dealt.select("doc_id", "block", "i", "chunks").unionByName(scouts)
+
+
+def chunks_left(grouped: DataFrame, chunk: int) -> DataFrame:
+    """The pairs of chunks to search once groups are known: doc_id, block, i, j for each
+    entry of `grouped` (doc_id, block, group) in each pair that its chunk belongs to.
+
+    A group of at least half a chunk has chunks of its own, which aren't compared with each
+    other. All other entries of a block share chunks, which are compared with every one.
+    """
+    sizes = grouped.groupBy("block", "group").agg(F.count("*").alias("n")).withColumn(
+        "owner", F.when(F.col("n") * 2 >= chunk, F.col("group")))
+    slots = sizes.groupBy("block", "owner").agg(F.ceil(F.sum("n") / chunk).cast("int").alias("slots"))
+    numbered = Window.partitionBy("block").orderBy("owner", "slot")
+    chunks = slots.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).withColumn(
+        "i", F.row_number().over(numbered))
+    other = chunks.select("block", F.col("owner").alias("other_owner"), F.col("i").alias("j"))
+    pairs = (chunks.join(other, "block").where("i <= j AND (owner IS NULL OR NOT owner <=> other_owner)")
+             .select("block", "i", "j"))
+    visits = pairs.withColumn("own", F.explode(F.array_distinct(F.array("i", "j"))))
+    placed = (grouped.join(sizes.select("block", "group", "owner"), ["block", "group"])
+              .join(slots.withColumnsRenamed({"block": "in_block", "owner": "of"}),
+                    (F.col("block") == F.col("in_block")) & F.col("owner").eqNullSafe(F.col("of")))
+              .withColumn("slot", F.pmod(F.xxhash64("doc_id"), "slots").cast("int")).select("doc_id", "block", "owner", "slot"))
+    own = chunks.select(F.col("block").alias("in_block"), F.col("owner").alias("of"), F.col("slot").alias("at"), F.col("i").alias("own"))
+    return (placed.join(own, (F.col("block") == F.col("in_block")) & F.col("owner").eqNullSafe(F.col("of")) & (F.col("slot") == F.col("at")))
+            .select("doc_id", "block", "own").join(visits, ["block", "own"]).select("doc_id", "block", "i", "j"))
+
+
 class SignatureTree:
     """A tree over shingle sets, sorted by size, that is searched against itself."""
 

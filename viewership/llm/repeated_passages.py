@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from viewership.llm.words import Words, word_chunks
 
 SLICE_BITS = 20
+SKETCH_BITS = 21, 30  # the smallest and the largest sketch that is chosen
+BYTES_PER_CELL = 16
 NO_ID = -(1 << 63)
 PLACE_BITS = 40
 
@@ -62,6 +64,13 @@ def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(anchors & mask).astype(np.int64), ((anchors >> np.uint64(32)) & mask).astype(np.int64)]
 
 
+def sketch_bits_for(docs: DataFrame) -> int:
+    """Bits of a sketch in which the anchors of `docs` fill at most about a quarter of the
+    cells; there is about one anchor in six words. Ends at the largest of SKETCH_BITS."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((size // BYTES_PER_CELL).bit_length() + 1, SKETCH_BITS[0]), SKETCH_BITS[1])
+
+
 def repeated_anchor_sketch(docs: DataFrame, window: int, anchor: int, bits: int) -> np.ndarray:
     """For each of two rows of 2**bits cells, whether its count is over one, as packed
     bits: 2**(bits - 2) bytes, whatever the input."""
@@ -122,7 +131,7 @@ def _text_tags(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(tags), dtype="<u2").astype(np.int64) << PLACE_BITS
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 10, sketch_bits: int = 27) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 10, sketch_bits: int | None = None) -> DataFrame:
     """Spans of words to remove from `docs` (doc_id, text): doc_id, place, n_windows.
 
     A span starts at word `place` and covers n_windows windows, each starting one word
@@ -131,11 +140,12 @@ def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 10, sketch_b
     of the text: rows that share a doc_id but not the text are told apart by it, and
     rows equal in both are never repeats of each other.
 
-    The sketch takes 2**(sketch_bits - 2) bytes on every worker. A corpus with more
-    anchors than cells (about one anchor in six words) sends more windows to the exact
-    grouping; the result stays the same.
+    The sketch takes 2**(sketch_bits - 2) bytes on every worker and grows with the texts,
+    up to 256 MB for some 8 GB of them. Beyond that, more windows go to the exact grouping;
+    the result stays the same.
     """
     spark = docs.sparkSession
+    sketch_bits = sketch_bits or sketch_bits_for(docs)
     sketch = spark.sparkContext.broadcast(repeated_anchor_sketch(docs, window, anchor, sketch_bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +193,7 @@ def _thin(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 20, anchor: int = 10,
-                              sketch_bits: int = 27) -> DataFrame:
+                              sketch_bits: int | None = None) -> DataFrame:
     """Each row of `docs` (doc_id, text) with n_words, n_removed and kept_text, the
     words that stay joined by single spaces. Null and empty texts have no words; texts
     shorter than a window keep all of theirs. Other columns are ignored."""

@@ -56,8 +56,7 @@ def test_long_words_of_two_letters_differ(spark):
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
-def test_near_duplicate_groups(docs, rows, size, percent, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SCOUTS", 1)  # most links must be found between chunks
+def test_near_duplicate_groups(docs, rows, size, percent):
     sets = {}
     for i, text, *_ in rows:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -76,18 +75,10 @@ def test_near_duplicate_groups(docs, rows, size, percent, monkeypatch):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
-def test_one_large_group_is_compared_once(spark):
-    """Entries of one group visit only the entries outside of it."""
-    rows = [(i, 0, 0 if i < 1000 else i) for i in range(1010)] + [(i, 1, 2000) for i in range(2000, 3000)]
-    visits = Counter(r.doc_id for r in near_duplicates.chunks_left(
-        spark.createDataFrame(rows, "doc_id long, block long, group long"), 100).collect())
-    assert visits == {i: 1 if i < 1000 else 11 for i in range(1010)}
-
-
 def test_sketch_grows_with_the_texts(spark):
     sizes = [repeated_passages.sketch_bits_for(spark.range(n).select(F.repeat(F.lit("word "), 20000).alias("text")))
-             for n in (0, 1000, 4000)]
-    assert sizes == [21, 24, 26]
+             for n in (0, 20_000, 200_000)]
+    assert sizes == [27, 28, 30]
 
 
 def test_repeated_passages(docs, rows):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from viewership.llm.words import Words, word_chunks
 
 SLICE_BITS = 20
-SKETCH_BITS = 21, 30  # the smallest and the largest sketch that is chosen
+SKETCH_BITS = 27, 30  # the smallest and the largest sketch that is chosen
 BYTES_PER_CELL = 16
 NO_ID = -(1 << 63)
 PLACE_BITS = 40

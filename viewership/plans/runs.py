@@ -53,10 +53,10 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     store.append("quarantine", bad)
     # Loads hold addresses, so they are written to no place but the store.
     good = ruled.where(F.col("rule").isNull()).select("ts", "ip", "uid", "stream")
-    new = good.dropDuplicates()
-    if store.exists("loads"):  # repeats don't change which hours are touched
-        new = new.join(store.read_touched("loads", good), ["ts", "ip", "uid", "stream"], "left_anti")
-    store.append("loads", new)
+    new = good
+    if store.exists("loads"):
+        new = good.join(store.read_touched("loads", good), ["ts", "ip", "uid", "stream"], "left_anti")
+    store.append_distinct("loads", new)
     return store.read("loads")
 
 

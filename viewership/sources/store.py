@@ -85,6 +85,12 @@ class TableStore:
         fs, p = self._fs(self.path(name))
         return fs.exists(p)
 
+    def newest_hour(self, name: str) -> str | None:
+        """The newest hour for which a table kept by hour has a partition."""
+        fs, p = self._fs(self.path(name))
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return max((n.removeprefix("hour=") for n in names if n.startswith("hour=") and n[5].isdigit()), default=None)
+
     def _full_schema(self, name: str) -> T.StructType:
         schema, parts = LAYOUT[name]
         extra = [T.StructField(c, T.StringType()) for c in parts if c not in schema.fieldNames()]
@@ -112,7 +118,8 @@ class TableStore:
         bounds = keys.agg(*(f(c).alias(f"{c}_{n}") for c in parts for n, f in (("low", F.min), ("high", F.max)))).first()
         for c in parts:
             stored = stored.where(F.col(c).between(F.lit(bounds[f"{c}_low"]), F.lit(bounds[f"{c}_high"])))
-        return stored.join(keys, list(parts), "left_semi").select(*schema.fieldNames())
+        # There is one key for each folder at most, so the keys go to the stored rows, not the other way round.
+        return stored.join(F.broadcast(keys), list(parts), "left_semi").select(*schema.fieldNames())
 
     def _with_parts(self, name: str, df: DataFrame) -> DataFrame:
         schema, parts = LAYOUT[name]
@@ -135,6 +142,16 @@ class TableStore:
         _, parts = LAYOUT[name]
         self._laid_out(name, df).write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
+    def distinct_rows(self, name: str, df: DataFrame) -> DataFrame:
+        """Each distinct row once, laid out as it is written. Rows are shuffled only once, by ranges
+        of time: that brings copies together and already is the order in which rows are stored."""
+        rows = df.repartitionByRange("ts").dropDuplicates()
+        return self._with_parts(name, rows).sortWithinPartitions(*LAYOUT[name][1], "ts")
+
+    def append_distinct(self, name: str, df: DataFrame) -> None:
+        """Adds each distinct row of a table kept by hour once."""
+        self.distinct_rows(name, df).write.mode("append").partitionBy(*LAYOUT[name][1]).parquet(self.path(name))
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         _, parts = LAYOUT[name]

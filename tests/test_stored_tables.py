@@ -49,6 +49,39 @@ def test_quarantine_holds_each_bad_load_once(spark, store):
     assert sorted(r.rule for r in store.read("quarantine").collect()) == ["ip_length", "null", "null"]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_loads_are_shuffled_once(spark, store):
+    landed = load_rows(spark, [(START + timedelta(minutes=m % 90), "198.51.100.7", m % 180, "lobby") for m in range(900)])
+    rows = store.distinct_rows("loads", landed)
+    assert rows.count() == 180
+    assert plan_of(rows).count("Exchange") == 1
+
+
+def test_stored_loads_are_not_shuffled_to_pick_hours(spark, store):
+    landed = load_rows(spark, [(START + timedelta(hours=h), "198.51.100.7", h, "lobby") for h in range(5)])
+    runs.ingest_loads(store, landed)
+    touched = store.read_touched("loads", landed.where("uid IN (1, 3)").checkpoint())
+    assert sorted(r.uid for r in touched.collect()) == [1, 3]
+    assert "SortMergeJoin" not in plan_of(touched)
+
+
+def test_load_stream_keeps_no_state_of_viewers(spark, store, tmp_path):
+    def land(rows):
+        load_rows(spark, rows).write.mode("append").parquet(f"{tmp_path}/landed")
+        streaming._run(streaming.loads_ingest_stream(
+            streaming.file_stream(spark, f"{tmp_path}/landed", schemas.LOADS), store, f"{tmp_path}/progress"))
+        return sorted(r.uid for r in store.read("loads").collect())
+
+    at = lambda hour, uid: (START + timedelta(hours=hour), "198.51.100.7", uid, "lobby")
+    assert land([at(0, 1), at(0, 1), at(20, 2)]) == [1, 2]
+    # A copy from another batch, a load within the last 12 hours and one that is late.
+    assert land([at(20, 2), at(9, 3), at(7, 4)]) == [1, 2, 3]
+    assert not os.path.exists(f"{tmp_path}/progress/state")
+
+
 def snapshot_rows(spark, source, viewers, tick=START):
     return spark.createDataFrame([(source, "lobby", "ip", tick, viewers)], "source string, stream string, method string, ts timestamp, viewers long")
 

@@ -24,7 +24,7 @@ from viewership.plans.polls import materialize
 from viewership.plans.runs import ingest_answers, ingest_loads
 from viewership.session import job_dir, prepare
 from viewership.sources import tables
-from viewership.sources.store import TableStore
+from viewership.sources.store import HOUR, TableStore
 
 LATENESS = "12 hours"
 MINUTE_LATENESS = "12 hours 1 minute"  # a load is up to a minute later than its minute
@@ -85,15 +85,19 @@ def minute_viewers_stream(loads: DataFrame, store: TableStore, checkpoint: str,
 
 def loads_ingest_stream(loads: DataFrame, store: TableStore, checkpoint: str,
                         once: bool = True) -> StreamingQuery:
-    """Lands loads as they arrive: repeats within the 12 h watermark are
-    dropped in the stream, repeats across it by the store's anti-join;
-    invalid rows go to quarantine with their rule."""
-    deduped = loads.withWatermark("ts", LATENESS).dropDuplicates(["ts", "ip", "uid", "stream"])
+    """Lands loads as they arrive; invalid rows go to quarantine with their rule. The store
+    holds every load already, so it also tells repeats apart and the stream keeps no state of
+    its own. The event-time watermark is 12 h behind the newest stored hour; rows from before
+    it are late and left out."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        newest = store.newest_hour("loads")
+        if newest:
+            late = F.col("ts") < F.to_timestamp(F.lit(newest), HOUR) - F.expr(f"INTERVAL {LATENESS}")
+            batch = batch.where(~F.coalesce(late, F.lit(False)))
         ingest_loads(store, batch)
 
-    return _writer(deduped, checkpoint, once).foreachBatch(land).start()
+    return _writer(loads, checkpoint, once).foreachBatch(land).start()
 
 
 def answers_ingest_stream(answers: DataFrame, store: TableStore, checkpoint: str,

@@ -274,11 +274,12 @@ def trailing_viewers_job(spark: SparkSession, root: str, params: RunParameters =
     _land_loads(spark, root, store, ck)
 
     def handle(batch_runs: DataFrame) -> None:
-        last = batch_runs.agg(F.max("tick")).scalar()
-        ticks = batch_runs.where(F.col("tick") == last).select("tick")
-        rows = hls.trailing_backfill(store.read("loads"), ticks, params.trailing).select(
+        last = batch_runs.agg(F.max("tick")).first()[0]
+        ticks = batch_runs.where(F.col("tick") == F.lit(last)).select("tick")
+        loads = store.read("loads").where(F.col("ts").between(F.lit(last - params.trailing), F.lit(last)))
+        rows = hls.trailing_backfill(loads, ticks, params.trailing).select(
             "source", "stream", "method", F.col("tick").alias("ts"), "viewers")
-        store.snapshot.replace(["hls"], rows, batch_runs.agg(F.max("tick")).first()[0])
+        store.snapshot.replace(["hls"], rows, last)
 
     _run(tick_stream(spark, file_stream(spark, tables.table_path(root, "runs"), schemas.RUNS),
                      f"{ck}/ticks", True, handle))

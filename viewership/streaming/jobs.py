@@ -348,11 +348,14 @@ def rollup_stream(loads: DataFrame, store: TableStore, checkpoint: str, once: bo
 
     def roll(batch: DataFrame, batch_id: int) -> None:
         ingest_loads(store, batch)
-        minutes = batch.where(valid_load()).select(F.date_trunc("minute", "ts").alias("ts"), "stream").distinct()
-        stored = store.read_touched("loads", batch.select(*schemas.LOADS.fieldNames())).drop("hour").withColumn(
-            "minute", F.date_trunc("minute", "ts"))
-        touched = stored.join(minutes.withColumnRenamed("ts", "minute"), ["minute", "stream"], "left_semi")
-        new = materialize(hls.minute_viewers(touched.drop("minute")))
+        minutes = materialize(batch.where(valid_load()).select(F.date_trunc("minute", "ts").alias("ts"), "stream").distinct())
+        span = minutes.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+        if span["first"] is None:
+            return
+        # Counts are far fewer than loads, so the touched minutes are picked among the counts.
+        stored = store.read_touched("loads", minutes).where(
+            (F.col("ts") >= F.lit(span["first"])) & (F.col("ts") < F.lit(span["last"] + timedelta(minutes=1))))
+        new = materialize(hls.minute_viewers(stored).join(minutes, ["ts", "stream"], "left_semi"))
         hist = store.read_touched("history", new)
         store.replace_partitions("history", ops.upsert_history(hist.drop("day"), new, "max"))
 

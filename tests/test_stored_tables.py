@@ -60,6 +60,23 @@ def test_distinct_loads_are_shuffled_once(spark, store):
     assert plan_of(rows).count("Exchange") == 1
 
 
+def test_copies_of_loads_are_found_by_one_sort(spark, store):
+    """A table of all rows in memory would grow with the loads of a task."""
+    landed = load_rows(spark, [(START + timedelta(minutes=m), "198.51.100.7", m, s) for m in (61, 0, 61, 0, 5) for s in ("lobby", "hall")])
+    rows = store.distinct_rows("loads", landed)
+    plan = plan_of(rows)
+    assert "HashAggregate" not in plan and plan.count("Sort [") == 1
+    assert sorted((r.uid, r.stream, r.hour) for r in rows.collect()) == [
+        (0, "hall", "2024-01-01-00"), (0, "lobby", "2024-01-01-00"), (5, "hall", "2024-01-01-00"),
+        (5, "lobby", "2024-01-01-00"), (61, "hall", "2024-01-01-01"), (61, "lobby", "2024-01-01-01")]
+
+
+def test_ranges_of_loads_grow_in_number(spark, store):
+    landed = load_rows(spark, [(START, "198.51.100.7", 1, "lobby")])
+    for size, ranges in ((90_000_000, 91), (200_000_000, 201)):
+        assert f"ASC NULLS FIRST, {ranges})" in plan_of(store.distinct_rows("loads", landed, size))
+
+
 def test_stored_loads_are_not_shuffled_to_pick_hours(spark, store):
     landed = load_rows(spark, [(START + timedelta(hours=h), "198.51.100.7", h, "lobby") for h in range(5)])
     runs.ingest_loads(store, landed)

@@ -56,7 +56,7 @@ def ingest_loads(store: TableStore, landed: DataFrame) -> DataFrame:
     new = good
     if store.exists("loads"):
         new = good.join(store.read_touched("loads", good), ["ts", "ip", "uid", "stream"], "left_anti")
-    store.append_distinct("loads", new)
+    store.append_distinct("loads", new, landed.count())
     return store.read("loads")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ DONE = T.StructType([T.StructField("tick", schemas.TS)])
 LINES = T.StructType([T.StructField("tick", schemas.TS), T.StructField("value", T.StringType())])
 
 HOUR = "yyyy-MM-dd-HH"
+RANGE = 1_000_000  # rows that one task sorts, some 170 MB of loads
+SMALL_RANGE = 100_000  # shorter ranges aren't worth a task of their own
 
 
 def _hour():
@@ -142,15 +144,22 @@ class TableStore:
         _, parts = LAYOUT[name]
         self._laid_out(name, df).write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
-    def distinct_rows(self, name: str, df: DataFrame) -> DataFrame:
-        """Each distinct row once, laid out as it is written. Rows are shuffled only once, by ranges
-        of time: that brings copies together and already is the order in which rows are stored."""
-        rows = df.repartitionByRange("ts").dropDuplicates()
-        return self._with_parts(name, rows).sortWithinPartitions(*LAYOUT[name][1], "ts")
-
-    def append_distinct(self, name: str, df: DataFrame) -> None:
+    def distinct_rows(self, name: str, df: DataFrame, size: int | None = None) -> DataFrame:
+        """Each distinct row once, laid out as it is written. Rows are shuffled only once, by ranges of time, which
+        brings copies together. One sort then puts copies side by side, so that they go without a table of all rows
+        in memory, and already is the order in which rows are stored. With ``size``, about how many rows there are
+        (counted if not given), the ranges grow in number, not in length, so that each can be sorted in memory."""
+        schema, parts = LAYOUT[name]
+        size = df.count() if size is None else size
+        spread = min(self.spark.sparkContext.defaultParallelism, size // SMALL_RANGE)
+        rows = self._with_parts(name, df.repartitionByRange(1 + max(size // RANGE, spread), "ts"))
+        copies = Window.partitionBy(*parts, "ts", *(c for c in schema.fieldNames() if c != "ts")).orderBy("ts")
+        return (rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+                .sortWithinPartitions(*parts, "ts"))
+
+    def append_distinct(self, name: str, df: DataFrame, size: int | None = None) -> None:
         """Adds each distinct row of a table kept by hour once."""
-        self.distinct_rows(name, df).write.mode("append").partitionBy(*LAYOUT[name][1]).parquet(self.path(name))
+        self.distinct_rows(name, df, size).write.mode("append").partitionBy(*LAYOUT[name][1]).parquet(self.path(name))
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,3 +17,9 @@ from viewership.plans import hls, runs, tables
 def test_stored_equals_computed(spark, stored, pure):
     root = data_root("odd")
     assert rows_of_spark(stored(spark, root)) == rows_of_spark(pure(spark, root))
+
+
+def test_replayed_history_counts_loads_once(spark, small_root):
+    """Merging reads the minute counts several times; the load log must not be read again each time."""
+    history = tables.history_backfill_job(spark, small_root)
+    assert not [f for f in history.inputFiles() if "playlist_loads" in f]

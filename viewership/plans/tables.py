@@ -129,7 +129,8 @@ def history_backfill_job(spark: SparkSession, root: str, params: RunParameters =
     """The complete history: stored rows, HLS minutes merged by maximum,
     then every run's polled counts appended."""
     v = VideoInputs(spark, root, params)
-    merged = ops.upsert_history(v.history, hls.minute_viewers(tables.loads(spark, root)), "max")
+    minutes = v.keep(hls.minute_viewers(tables.loads(spark, root)))  # the merge reads these few rows several times
+    merged = ops.upsert_history(v.history, minutes, "max")
     return ops.append_history(merged, ops.polled_rows(polled_counts(v)))
 
 
